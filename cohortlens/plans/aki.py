@@ -358,14 +358,15 @@ def extract_events(events: DataFrame, admissions: DataFrame, hadm: "Column", pre
 
 
 def aki_dataset_extract(spark: SparkSession, root: str, out_dir: str | None = None,
-                        code_map: DataFrame | None = None) -> DataFrame:
+                        code_map: DataFrame | None = None, cohort: DataFrame | None = None) -> DataFrame:
     """Chart and lab extracts of the anchor admissions with consolidated item codes.
 
     Writes both extracts (overwriting, so a rerun never duplicates rows) and returns their union. The
-    default code map keeps every item under its own id, prefixed 'c' (chart) or 'l' (lab).
+    default code map keeps every item under its own id, prefixed 'c' (chart) or 'l' (lab). ``cohort`` is the
+    anchor table when the caller already built it.
     """
     t = Tables(spark, root)
-    cohort = aki_cohort(spark, root, out_dir)
+    cohort = cohort if cohort is not None else aki_cohort(spark, root, out_dir)
     base = output_dir(spark, root, out_dir)
     chart = write_table(
         extract_events(t.chart_events, cohort, F.col("hadm_id"), "c", code_map), base + "/aki_chart_extract"
