@@ -33,28 +33,32 @@ def _n_blocks(df: DataFrame, block_rows: int) -> int:
 
 
 def block_pairs(queries: DataFrame, candidates: DataFrame, kernel, schema: str, block_rows: int = BLOCK_ROWS,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, carry: list[str] | None = None) -> DataFrame:
     """Run ``kernel(query_pdf, candidate_pdf) -> pdf`` on every (query block, candidate block) pair.
 
-    Both inputs have columns ``(id, vec)``. Each query row is sent to every candidate block and each
-    candidate row to every query block, so every pair of rows meets exactly once.
+    Both inputs have columns ``(id, vec)`` plus the ``carry`` columns handed to the kernel. Each query row
+    is sent to every candidate block and each candidate row to every query block, so every pair of rows
+    meets exactly once.
     """
+    carry = carry or []
     nq, nc = _n_blocks(queries, block_rows), _n_blocks(candidates, block_rows)
     q = queries.select(
-        "id", "vec", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(nq)).alias("qb"),
+        "id", "vec", *carry, F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(nq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"),
     )
     # Candidate columns are renamed so a query set derived from the candidates stays distinguishable.
+    renamed = {name: f"c_{name}" for name in ["id", "vec", *carry]}
     c = candidates.select(
-        F.col("id").alias("cid"), F.col("vec").alias("cvec"),
+        *[F.col(name).alias(alias) for name, alias in renamed.items()],
         F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(nc)).alias("cb"),
         F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"),
     )
+    back = {alias: name for name, alias in renamed.items()}
 
     def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(cpdf) == 0:
             return pd.DataFrame({f.split()[0]: [] for f in schema.split(",")})
-        return kernel(qpdf, cpdf.rename(columns={"cid": "id", "cvec": "vec"}))
+        return kernel(qpdf, cpdf.rename(columns=back))
 
     return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(run, schema)
 
@@ -159,3 +163,34 @@ def knn_fill(vectors: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> Da
     )
     return agg.select("id", "feature", F.when(F.col("__dmin") == 0, F.col("__zero_mean")).otherwise(F.col("__w"))
                       .alias("value"))
+
+
+# ---------------------------------------------------------------- distance sums per candidate label
+
+
+def label_sums_kernel(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+    """Per query and candidate label: the sum of Euclidean distances and the number of candidates (self
+    excluded)."""
+    xq, xc = _matrix(qpdf), _matrix(cpdf)
+    cid = cpdf["id"].to_numpy(np.int64)
+    labels = cpdf["label"].to_numpy(np.int64)
+    uniq, inv = np.unique(labels, return_inverse=True)
+    out = {"id": [], "label": [], "total": [], "n": []}
+    for i, qid in enumerate(qpdf["id"].to_numpy(np.int64)):
+        d = np.sqrt(np.sum((xc - xq[i]) ** 2, axis=1))
+        other = cid != qid
+        tot = np.bincount(inv[other], weights=d[other], minlength=len(uniq))
+        cnt = np.bincount(inv[other], minlength=len(uniq))
+        keep = cnt > 0
+        out["id"] += [qid] * int(keep.sum())
+        out["label"] += uniq[keep].tolist()
+        out["total"] += tot[keep].tolist()
+        out["n"] += cnt[keep].tolist()
+    return pd.DataFrame(out)
+
+
+def distance_sums_by_label(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, label, total, n)``: each point's summed distance to the other points of every label."""
+    part = block_pairs(points, points, label_sums_kernel, "id long, label long, total double, n long", block_rows,
+                       carry=["label"])
+    return part.groupBy("id", "label").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
