@@ -17,6 +17,9 @@ from cohortlens.operators.reshape import dense_long, ordered_vector
 from cohortlens.operators.scale import min_max_scale
 from cohortlens.session import output_dir
 from cohortlens.sources import Tables, write_table
+from cohortlens.sources.schemas import SCHEMAS
+from cohortlens.sources.tables import table_path
+from cohortlens.streaming.extract import run_chart_extract_stream
 
 # Bedside procedure items of renal replacement therapy.
 RRT_ITEMS = [710001, 710002, 710003]
@@ -136,6 +139,26 @@ def chart_extract_lookback(spark: SparkSession, root: str, out_dir: str | None =
     return write_table(rows, output_dir(spark, root, out_dir) + "/rrt_chart_extract")
 
 
+def chart_extract_incremental(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append new chart readings of the cohort to the incremental chart extract and return the whole extract.
+
+    ``source`` is the file or folder the chart event files arrive in (default: the data set's chart table).
+    Each call processes the files not yet read by earlier calls, then stops; progress and the set of
+    emitted row ids are kept in a checkpoint beside the extract, so reruns and restarts after a failure
+    neither lose nor repeat rows.
+    """
+    anchors = renal_replacement_cohort(spark, root, out_dir)
+    base = output_dir(spark, root, out_dir)
+    sink = base + "/rrt_chart_extract_stream"
+    query = run_chart_extract_stream(
+        spark, source or table_path(root, "chart_events"), SCHEMAS["chart_events"], anchors, sink,
+        base + "/_checkpoints/rrt_chart_extract_stream", max_files_per_trigger,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(sink)
+
+
 def lab_rows(lab_events: DataFrame, anchors: DataFrame, lookback_days: float | None = None) -> DataFrame:
     rows = lab_events.select(
         F.col("hadm_id").cast("long").alias("hadm_id"), F.col("itemid").cast("string").alias("item"), "charttime",

@@ -279,3 +279,11 @@ vec AS (SELECT hadm_id, step, list(v ORDER BY feature) AS x FROM sc GROUP BY had
 SELECT * FROM (SELECT hadm_id, step, x, lead(x) OVER (PARTITION BY hadm_id ORDER BY step) AS y FROM vec)
 WHERE y IS NOT NULL
 """
+
+# The incremental extract holds the same rows as one batch pass over the whole chart table, keyed by row_id.
+CHART_EXTRACT_INCREMENTAL_SQL = f"""
+WITH {RRT_CTE}
+SELECT DISTINCT row_id, hadm_id, CAST(itemid AS VARCHAR) AS item, charttime, {number('value')} AS value
+FROM chart_events
+WHERE hadm_id IN (SELECT hadm_id FROM rrt) AND charttime IS NOT NULL AND {number('value')} IS NOT NULL
+"""
