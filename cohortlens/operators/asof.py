@@ -1,13 +1,19 @@
 """Forward as-of pairing within an entity: for each row, the first row at least X later.
 
-Spark has no as-of join, so the pairing is one window per entity. The window is ordered by the *negated*
-time and uses the frame ``[unbounded preceding, -X]``: on the negated axis that frame holds exactly the
-rows at least X later, and it only ever grows as the window advances, so Spark evaluates it incrementally
-(one pass per entity) instead of recomputing a shrinking ``[X, unbounded following]`` frame per row.
-Taking ``min(struct(time, value, ...))`` over it picks the earliest such row, ties by the next fields.
-
-The window partitions by the entity only (an admission), whose rows are bounded by its length of stay;
-there is no partitioning by item, so a hot item (heart rate, creatinine) is spread over all tasks.
+Spark has no as-of join. The pairing is split into time buckets of width X per entity, so that neither a
+long stay nor an entity holding a large share of all rows becomes one task:
+
+* a row in bucket ``b`` (time ``t``) looks for partners at ``t + X`` or later, which falls in bucket ``b + 1``;
+* inside bucket ``b + 1`` the earliest row at or after ``t + X`` is found by a window over the group
+  ``(entity, b + 1)``, holding bucket ``b + 1``'s rows and the queries of bucket ``b``. The window is ordered by
+  negated time with the frame ``[unbounded preceding, current row]``: on the negated axis that frame holds
+  exactly the candidates at or after the query time, and it only grows as the window advances (one pass);
+* when bucket ``b + 1`` has no such row, the partner is the first row of the first non-empty bucket from
+  ``b + 2`` on: a running minimum over the per-bucket first rows (one summary row per entity and bucket).
+
+The summary is joined back on the same ``(entity, bucket)`` key the window already partitions by, so the
+rows are shuffled once. Taking ``min(struct(time, value, ...))`` picks the earliest partner, ties by the
+next fields.
 """
 
 from __future__ import annotations
@@ -32,18 +38,36 @@ def forward_partner(
 
     ``carry`` lists the columns taken from the partner, in tie-break order after the time: among partner
     candidates at the same time the one with the smallest ``carry`` tuple wins. Partner columns are
-    ``prefix + name`` (and ``prefix + ts``); they are null where no such row exists.
+    ``prefix + name`` (and ``prefix + ts``); they are null where no such row exists. Rows with a null time
+    get no partner and are no one's partner.
     """
     gap = int(round(hours * MICROS_PER_HOUR))
-    key = "__neg_us"
-    w = Window.partitionBy(entity).orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -gap)
-    partner = F.min(F.struct(F.col("__us").alias("us"), F.col(ts).alias("ts"), *[F.col(c) for c in carry])).over(w)
-    out = (
-        df.withColumn("__us", micros(ts))
-        .withColumn(key, -F.col("__us"))
-        .withColumn("__p", partner)
+    rows = df.withColumn("__us", micros(ts)).withColumn("__b", F.expr(f"(__us - pmod(__us, {gap})) div {gap}"))
+    cand = F.struct(F.col("__us").alias("us"), F.col(ts).alias("ts"), *[F.col(c) for c in carry])
+    queries = rows.select(
+        *[F.col(c) for c in df.columns], (F.col("__b") + 1).alias("__key"), (-(F.col("__us") + gap)).alias("__o"),
+        F.lit(True).alias("__q"),
+    )
+    timed = rows.where(F.col("__us").isNotNull())
+    candidates = timed.select(
+        entity, F.col("__b").alias("__key"), (-F.col("__us")).alias("__o"), F.lit(False).alias("__q"),
+        cand.alias("__c"),
+    )
+    w = Window.partitionBy(entity, "__key").orderBy("__o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = (
+        queries.unionByName(candidates, allowMissingColumns=True)
+        .withColumn("__near", F.min("__c").over(w)).where(F.col("__q"))
+    )
+    # First row of every (entity, bucket), then the earliest of those from two buckets on (negated bucket axis,
+    # frame up to -2), keyed by b + 1 so the join meets the rows on the key they are already partitioned by.
+    firsts = timed.groupBy(entity, "__b").agg(F.min(cand).alias("__first"))
+    later = Window.partitionBy(entity).orderBy(F.col("__nb")).rangeBetween(Window.unboundedPreceding, -2)
+    far = firsts.withColumn("__nb", -F.col("__b")).select(
+        entity, (F.col("__b") + 1).alias("__key"), F.min("__first").over(later).alias("__far")
     )
-    cols = [c for c in df.columns] + [F.col("__p.ts").alias(prefix + ts)] + [
-        F.col(f"__p.{c}").alias(prefix + c) for c in carry
+    joined = near.join(far, [entity, "__key"], "left")
+    partner = F.coalesce(F.col("__near"), F.col("__far"))
+    cols = [F.col(c) for c in df.columns] + [partner["ts"].alias(prefix + ts)] + [
+        partner[c].alias(prefix + c) for c in carry
     ]
-    return out.select(*cols)
+    return joined.select(*cols)
