@@ -10,11 +10,12 @@ shuffled once by admission and every criterion reuses that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import code_int, micros_between, plain_number, seconds_between
 from cohortlens.operators.asof import forward_partner
+from cohortlens.operators.cumulative import running_totals_by_entity
 from cohortlens.operators.scale import yeo_johnson_standardize
 from cohortlens.session import output_dir
 from cohortlens.sources import Tables, build_or_reuse, write_table
@@ -162,11 +163,9 @@ def spaced_rate(urine: DataFrame, weights: DataFrame, hours: float = 6) -> DataF
     earliest passing base wins. Stage: 3 if hours <= 24 and rate <= 0.3, else 2 if hours <= 12, else 1.
     Admissions without a weight are absent.
     """
-    order = Window.partitionBy("hadm_id").orderBy("charttime", "value", "row_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     with_w = urine.join(weights.select("hadm_id", "weight"), "hadm_id", "inner")
-    cum = with_w.withColumn("cum", F.sum("value").over(order)).withColumn("seq", F.row_number().over(order))
+    cum = running_totals_by_entity(with_w, "hadm_id", "charttime", ["charttime", "value", "row_id"], ["value"],
+                                   prefix="cum_", count_as="seq").withColumnRenamed("cum_value", "cum")
     pairs = forward_partner(cum, "hadm_id", "charttime", ["value", "seq", "cum"], hours)
     span_h = micros_between("charttime", "partner_charttime") / float(HOUR_US)
     rate = F.try_divide(F.try_divide(F.col("partner_cum") - F.col("cum"), F.col("weight")), span_h)
