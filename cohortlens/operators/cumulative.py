@@ -35,7 +35,7 @@ def running_totals(df: DataFrame, order: str, values: list[str], descending: boo
     )
 
 
-def running_totals_by_entity(df: DataFrame, entity: str, ts: str, order: list[str], values: list[str],
+def running_totals_by_entity(df: DataFrame, entity: str | list[str], ts: str, order: list[str], values: list[str],
                              bucket_hours: float = 24.0, prefix: str = "cum_", count_as: str | None = None) -> DataFrame:
     """Per entity: ``prefix + v`` = sum of ``v`` over the entity's rows up to and including this one.
 
@@ -43,21 +43,23 @@ def running_totals_by_entity(df: DataFrame, entity: str, ts: str, order: list[st
     rows totally. Each entity's timeline is cut into buckets of ``bucket_hours``: running sums inside a
     bucket come from a window over ``(entity, bucket)``, and the totals of the entity's earlier buckets
     (one summary row per entity and bucket) are added on. So no entity, however many rows it holds, is
-    one task. ``count_as`` adds the running row count (the row's position in the order, from 1).
+    one task. ``count_as`` adds the running row count (the row's position in the order, from 1). ``entity``
+    may be several key columns.
     """
+    keys = [entity] if isinstance(entity, str) else list(entity)
     width = int(round(bucket_hours * 3_600_000_000))
     us = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(ts).cast("timestamp_ntz"))
     rows = df.withColumn("__us", us).withColumn("__b", F.expr(f"(__us - pmod(__us, {width})) div {width}"))
     sums = [*values] + ["__one"]
     rows = rows.withColumn("__one", F.lit(1).cast("long"))
-    inside = Window.partitionBy(entity, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+    inside = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                           Window.currentRow)
     with_run = rows.select("*", *[F.sum(v).over(inside).alias(f"__r_{v}") for v in sums])
-    totals = rows.groupBy(entity, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in sums])
-    earlier = Window.partitionBy(entity).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(entity, "__b", *[F.coalesce(F.sum(f"__t_{v}").over(earlier), F.lit(0)).alias(f"__o_{v}")
+    totals = rows.groupBy(*keys, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in sums])
+    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "__b", *[F.coalesce(F.sum(f"__t_{v}").over(earlier), F.lit(0)).alias(f"__o_{v}")
                                              for v in sums])
-    joined = with_run.join(offsets, [entity, "__b"], "left")
+    joined = with_run.join(offsets, [*keys, "__b"], "left")
     out = [*df.columns, *[(F.col(f"__r_{v}") + F.col(f"__o_{v}")).alias(prefix + v) for v in values]]
     if count_as:
         out.append((F.col("__r___one") + F.col("__o___one")).alias(count_as))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import micros_between
+from cohortlens.operators.cumulative import running_totals_by_entity
 from cohortlens.operators.neighbors import knn_fill, nearest
 from cohortlens.plans import aki
 from cohortlens.session import output_dir
@@ -234,8 +235,10 @@ def auto_sequence_length(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_sequences(rows: DataFrame, length) -> DataFrame:
     """Per (hadm_id, item): values by (charttime, value), the first ``length`` kept, right-padded with 0."""
-    w = Window.partitionBy("hadm_id", "item").orderBy("charttime", "value")
-    head = rows.withColumn("__k", F.row_number().over(w)).where(F.col("__k") <= length)
+    # Positions per (admission, item) from day-bucketed running counts: a hot pair is not one task.
+    ranked = running_totals_by_entity(rows, ["hadm_id", "item"], "charttime", ["charttime", "value"], [],
+                                      count_as="__k")
+    head = ranked.where(F.col("__k") <= length)
     seq = F.transform(F.array_sort(F.collect_list(F.struct("__k", "value"))), lambda s: s["value"])
     grouped = head.groupBy("hadm_id", "item").agg(seq.alias("__s"))
     pad = F.array_repeat(F.lit(0.0), (F.lit(length) - F.size("__s")).cast("int"))
