@@ -44,26 +44,29 @@ def forward_partner(
     gap = int(round(hours * MICROS_PER_HOUR))
     rows = df.withColumn("__us", micros(ts)).withColumn("__b", F.expr(f"(__us - pmod(__us, {gap})) div {gap}"))
     cand = F.struct(F.col("__us").alias("us"), F.col(ts).alias("ts"), *[F.col(c) for c in carry])
-    queries = rows.select(
-        *[F.col(c) for c in df.columns], (F.col("__b") + 1).alias("__key"), (-(F.col("__us") + gap)).alias("__o"),
-        F.lit(True).alias("__q"),
-    )
-    timed = rows.where(F.col("__us").isNotNull())
-    candidates = timed.select(
-        entity, F.col("__b").alias("__key"), (-F.col("__us")).alias("__o"), F.lit(False).alias("__q"),
-        cand.alias("__c"),
-    )
-    w = Window.partitionBy(entity, "__key").orderBy("__o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    near = (
-        queries.unionByName(candidates, allowMissingColumns=True)
-        .withColumn("__near", F.min("__c").over(w)).where(F.col("__q"))
-    )
+    # Each row once as a query (keyed by the next bucket) and, when timed, once as a candidate of its own
+    # bucket: one pass over the input feeds both roles.
+    fields = [c for c in df.columns if c != entity]
+    as_query = F.struct(*[F.col(c).alias(c) for c in fields], (F.col("__b") + 1).alias("__key"),
+                        (-(F.col("__us") + gap)).alias("__o"), F.lit(True).alias("__q"),
+                        F.lit(None).cast(rows.select(cand.alias("c")).schema["c"].dataType).alias("__c"))
+    as_cand = F.struct(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in fields],
+                       F.col("__b").alias("__key"), (-F.col("__us")).alias("__o"), F.lit(False).alias("__q"),
+                       cand.alias("__c"))
+    roles = F.when(F.col("__us").isNull(), F.array(as_query)).otherwise(F.array(as_query, as_cand))
+    both = rows.select(entity, F.explode(roles).alias("__r")).select(entity, "__r.*")
+    group = Window.partitionBy(entity, "__key")
+    w = group.orderBy("__o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = both.withColumn("__near", F.min("__c").over(w)).withColumn("__first", F.min("__c").over(group))
+    near = windowed.where(F.col("__q"))
     # First row of every (entity, bucket), then the earliest of those from two buckets on (negated bucket axis,
     # frame up to -2), keyed by b + 1 so the join meets the rows on the key they are already partitioned by.
-    firsts = timed.groupBy(entity, "__b").agg(F.min(cand).alias("__first"))
+    firsts = windowed.where(F.col("__first").isNotNull()).groupBy(entity, "__key").agg(
+        F.min("__first").alias("__first")
+    )
     later = Window.partitionBy(entity).orderBy(F.col("__nb")).rangeBetween(Window.unboundedPreceding, -2)
-    far = firsts.withColumn("__nb", -F.col("__b")).select(
-        entity, (F.col("__b") + 1).alias("__key"), F.min("__first").over(later).alias("__far")
+    far = firsts.withColumn("__nb", -F.col("__key")).select(
+        entity, (F.col("__key") + 1).alias("__key"), F.min("__first").over(later).alias("__far")
     )
     joined = near.join(far, [entity, "__key"], "left")
     partner = F.coalesce(F.col("__near"), F.col("__far"))
