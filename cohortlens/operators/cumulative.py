@@ -52,10 +52,13 @@ def running_totals_by_entity(df: DataFrame, entity: str | list[str], ts: str, or
     rows = df.withColumn("__us", us).withColumn("__b", F.expr(f"(__us - pmod(__us, {width})) div {width}"))
     sums = [*values] + ["__one"]
     rows = rows.withColumn("__one", F.lit(1).cast("long"))
-    inside = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    with_run = rows.select("*", *[F.sum(v).over(inside).alias(f"__r_{v}") for v in sums])
-    totals = rows.groupBy(*keys, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in sums])
+    bucket = Window.partitionBy(*keys, "__b")
+    inside = bucket.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Running sums and whole-bucket totals from one window pass; the per-bucket summary is taken from it, so
+    # the input is read once.
+    with_run = rows.select("*", *[F.sum(v).over(inside).alias(f"__r_{v}") for v in sums],
+                           *[F.sum(v).over(bucket).alias(f"__a_{v}") for v in sums])
+    totals = with_run.groupBy(*keys, "__b").agg(*[F.first(f"__a_{v}").alias(f"__t_{v}") for v in sums])
     earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "__b", *[F.coalesce(F.sum(f"__t_{v}").over(earlier), F.lit(0)).alias(f"__o_{v}")
                                              for v in sums])
