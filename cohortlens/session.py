@@ -35,11 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cohor
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    It is read from the session. Only when it is unset (a bare local session) is a folder under the
-    system temp dir chosen and registered, so checkpoints and job outputs always land in one shared place.
+    It is read from the session. Only a local session may go without it: then a folder under the system temp
+    dir is chosen and registered. On a cluster such a folder would be a different disk on every machine, so a
+    session without the setting is refused.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and every executor can reach")
         import tempfile
 
         value = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
@@ -52,7 +56,9 @@ def output_dir(spark: SparkSession, source_root: str, out_dir: str | None = None
     """Folder for the tables a job writes for one source data set.
 
     The folder is keyed by the source path, so extracts built from one data set are never reused for another.
+    A path with a scheme is taken as given; only a plain local path is made absolute.
     """
     base = out_dir or spark.conf.get(OUTPUT_DIR_CONF, None) or (shared_dir(spark) + "/cohortlens-output")
-    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    source = source_root.rstrip("/") if "://" in source_root else os.path.abspath(source_root)
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{key}"

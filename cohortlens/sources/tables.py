@@ -6,10 +6,13 @@ read applies the fixed schema from :mod:`cohortlens.sources.schemas`.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.session import shared_dir
 from cohortlens.sources.schemas import SCHEMAS
 
 
@@ -47,39 +50,52 @@ class Tables:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet, replacing any earlier run, and return the written table.
+    """Write ``df`` as parquet into a new run folder under ``path`` and return the written table.
 
     Reading the written files back cuts the lineage: later steps start from the stored table instead of
-    recomputing the whole plan, and a lost executor only costs the tasks of the current stage.
+    recomputing the whole plan, and a lost executor only costs the tasks of the current stage. Every call has a
+    folder of its own, so tables returned by earlier calls stay readable and two jobs never overwrite each
+    other; :func:`read_latest` finds the newest complete run.
     """
-    writer = df.write.mode("overwrite")
+    run = f"{path.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the cluster's shared folder and return the written table."""
+    return write_table(df, f"{shared_dir(df.sparkSession)}/cohortlens-steps/{name}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file (not a folder), on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete table written to ``path`` by :func:`write_table`, or None.
 
+    A run counts once its ``_SUCCESS`` marker exists, so what a failed job left behind is never read.
+    """
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return None
+    runs = sorted((s.getPath().toString() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("run-")),
+                  reverse=True)
+    done = next((r for r in runs if fs.exists(_file_system(spark, r + "/_SUCCESS")[1])), None)
+    return None if done is None else spark.read.parquet(done)
 
-def build_or_reuse(spark: SparkSession, path: str, build) -> DataFrame:
-    """Return the table at ``path``; build it with ``build()`` and write it first when it is absent.
 
-    Presence is decided by the ``_SUCCESS`` marker of a completed write, so a half-written folder left by a
-    failed run is rebuilt rather than trusted.
-    """
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return write_table(build(), path)
+def build_or_reuse(spark: SparkSession, path: str, build) -> DataFrame:
+    """Return the newest complete table at ``path``; build it with ``build()`` and write it when there is none."""
+    found = read_latest(spark, path)
+    return write_table(build(), path) if found is None else found
