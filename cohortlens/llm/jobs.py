@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, personal_data, quality, slots, url_reputation
+from cohortlens.llm import language, mixing, personal_data, quality, slots, url_reputation
 from cohortlens.llm.text import utf8_bytes, word_count
 from cohortlens.session import shared_dir
 from cohortlens.sources import read_table, store
@@ -63,3 +63,16 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the fourth quarter (by the checksum of the id), on which accuracy can be measured.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    pieces = language.read_pieces()
+    models = language.fit_languages(documents.where(~F.col("held_out")).select("text", "lang"), pieces)
+    predicted = language.predict_language(F.col("text"), spark, pieces, models)
+    return documents.select("doc_id", "held_out", predicted.alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
