@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, mixing, personal_data, quality, slots, url_reputation
+from cohortlens.llm import decontamination, language, mixing, personal_data, quality, slots, url_reputation
 from cohortlens.llm.text import utf8_bytes, word_count
 from cohortlens.session import shared_dir
 from cohortlens.sources import read_table, store
@@ -76,3 +76,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     models = language.fit_languages(documents.where(~F.col("held_out")).select("text", "lang"), pieces)
     predicted = language.predict_language(F.col("text"), spark, pieces, models)
     return documents.select("doc_id", "held_out", predicted.alias("p")).select("doc_id", "held_out", "p.lang_pred", "p.score")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """One row per document and benchmark item that the document contains."""
+    found = decontamination.leaks(F.col("text"), read_table(spark, root, "benchmark"))
+    rows = read_table(spark, root, "documents").select("doc_id", found.alias("leaks"))
+    return rows.select("doc_id", F.inline("leaks")).withColumn("coverage", F.col("covered") / F.col("words"))
