@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, mixing, personal_data, quality, slots, url_reputation
+from cohortlens.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, slots, url_reputation
 from cohortlens.llm.text import utf8_bytes, word_count
 from cohortlens.session import shared_dir
 from cohortlens.sources import read_table, store
@@ -83,3 +83,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.leaks(F.col("text"), read_table(spark, root, "benchmark"))
     rows = read_table(spark, root, "documents").select("doc_id", found.alias("leaks"))
     return rows.select("doc_id", F.inline("leaks")).withColumn("coverage", F.col("covered") / F.col("words"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document, named by its smallest document id."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_classes(documents, "doc_id")
