@@ -23,15 +23,20 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 
 
+def stored_slot_map(spark: SparkSession, sizes: DataFrame, shards: int) -> DataFrame:
+    """A new slot map, rebalanced once on the measured slot sizes and stored in the shared folder."""
+    path = f"{shared_dir(spark)}/cohortlens-slot-maps/{uuid4().hex}"
+    return slots.load_map(spark, path, slots.rebalance_stored(sizes, path, shards))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and position of every document, with shard sizes evened out through the slot map."""
     size = utf8_bytes(F.col("text")) + RECORD_OVERHEAD
     records = store(read_table(spark, root, "documents").select(
         "doc_id", size.alias("size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
         slots.slot_of("doc_id", "text").alias("virtual_slot")), "shard-records")
-    maps = f"{shared_dir(spark)}/cohortlens-slot-maps/{spark.sparkContext.applicationId}-{uuid4().hex}"
-    version = slots.rebalance_stored(slots.slot_sizes(records, "virtual_slot", "size"), maps, SHARDS)
-    placed = slots.place(records, "virtual_slot", slots.load_map(spark, maps, version))
+    slot_map = stored_slot_map(spark, slots.slot_sizes(records, "virtual_slot", "size"), SHARDS)
+    placed = slots.place(records, "virtual_slot", slot_map)
     return slots.position_in_shard(placed, "virtual_slot", ["doc_id", "text_crc32"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
@@ -43,8 +48,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "source", word_count(F.col("text")).alias("size"), mixing.mix_hash("doc_id", "text").alias("hash")),
         "mix-sizes")
     chosen = mixing.thresholds(measured, mixing.source_targets(measured))
-    return mixing.with_copies(measured, chosen, F.col("hash")).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return mixing.with_copies(measured, chosen, F.col("hash"), "mix").select(
+        "doc_id", "size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("size")).alias("taken"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -89,10 +89,9 @@ def thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
     return state.drop("left")
 
 
-def with_copies(documents: DataFrame, chosen: DataFrame, hashed: Column, out: str = "copies") -> DataFrame:
-    """Add how many copies of each document the mix takes, and its source's size and target."""
-    rule = chosen.select(F.col("source").alias("__source"), "source_size", "target",
-                         F.col("copies").alias("__copies"), F.col("below").alias("__below"))
-    taken = F.col("__copies") + (hashed < F.col("__below")).cast("int")
-    return (documents.join(rule, F.col("source").eqNullSafe(F.col("__source")))
-            .withColumn(out, taken).drop("__source", "__copies", "__below"))
+def with_copies(documents: DataFrame, chosen: DataFrame, hashed: Column, out: str) -> DataFrame:
+    """Add ``out``: struct(copies, source_size, target), how often the mix takes each document and for which target."""
+    rule = chosen.select(F.col("source").alias("__source"), F.struct("copies", "below", "source_size", "target").alias("__rule"))
+    taken = F.col("__rule.copies") + (hashed < F.col("__rule.below")).cast("int")
+    mixed = documents.join(rule, F.col("source").eqNullSafe(F.col("__source")))
+    return mixed.withColumn(out, F.struct(taken.alias("copies"), "__rule.source_size", "__rule.target")).drop("__source", "__rule")

@@ -177,8 +177,8 @@ def train_classifier(candidates: DataFrame) -> list[float]:
 
 
 def find_personal_data(documents: DataFrame, least: float = 0.5) -> DataFrame:
-    """Add ``base`` and ``spans`` to every document: arrays of (start, kind, end), ``kind`` an index into KINDS."""
-    candidates = store(find_candidates(documents), "pii-candidates")
+    """Replace ``text`` by ``base`` and ``spans`` (also where such columns exist): arrays of (start, kind, end), ``kind`` an index into KINDS."""
+    candidates = store(find_candidates(documents.drop("base", "wide", "spans")), "pii-candidates")
     weights = train_classifier(candidates)
 
     def accepted(c: Column) -> Column:

@@ -20,6 +20,8 @@ from cohortlens.sources import store
 
 COMMON_SHARE = 0.005  # a common word makes up at least this share of its language's words
 MIN_WORDS = 50
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "chars", "common", "char_distance",
+         "word_distance", "base_failed", "kept")
 MOST_CHARS, MOST_WORDS = 0.2, 0.3
 
 
@@ -109,9 +111,12 @@ def language_references(shares: DataFrame, classes: int, words: int) -> DataFram
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Counts, distances and verdicts per document; ``documents`` needs ``text`` and ``lang``.
 
+    The text is left out; input columns named like an output are replaced.
+
     ``base_failed``: under 50 words, or more than half of them in repeated three-word windows. ``kept`` is false
     for those and for documents too far from their language.
     """
+    documents = documents.drop(*ADDED)
     vocabulary = common_words(documents)
     shares = store(histograms(measure(documents, vocabulary)), "quality-histograms")
     references = store(language_references(shares, 5, max(1, len(vocabulary)) + 1), "language-references")

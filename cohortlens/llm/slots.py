@@ -107,9 +107,9 @@ def rebalance_stored(sizes: DataFrame, path: str, shards: int, slots: int = SLOT
 
 
 def place(records: DataFrame, slot: str, slot_map: DataFrame) -> DataFrame:
-    """Add the ``shard`` of each record. The map has one row per slot, so it is sent to every task."""
+    """Set the ``shard`` of each record. The map has one row per slot, so it is sent to every task."""
     chosen = slot_map.select(F.col("slot").alias("__slot"), "shard")
-    return records.join(F.broadcast(chosen), F.col(slot) == F.col("__slot")).drop("__slot")
+    return records.drop("shard").join(F.broadcast(chosen), F.col(slot) == F.col("__slot")).drop("__slot")
 
 
 def position_in_shard(placed: DataFrame, slot: str, order: list[str], out: str) -> DataFrame:

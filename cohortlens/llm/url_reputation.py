@@ -29,6 +29,9 @@ RULES = (
 )
 
 
+ADDED = ("host", "path", "rule", "verdict", "pages", "bad_rate", "bad_rate_low")
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (ASCII lower case) and path of a url; both empty where there is no ``://``."""
     host = F.translate(F.regexp_extract(url, r"^(?s).*?://([^/?#]*)", 1), UPPER, LOWER)
@@ -100,19 +103,20 @@ def host_reputation(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, url: str, bad: str, rules=RULES, most_bad: float = 0.5) -> DataFrame:
-    """Add host, path, rule, verdict and the host's rates to every page.
+    """Add host, path, rule, verdict and the host's rates to every page, in place of columns of these names.
 
     ``bad`` is a boolean outcome column (null: unlabelled). A fitting rule decides; otherwise a host is blocked
     when the lower bound of its bad rate exceeds ``most_bad``.
     """
-    host, path = host_and_path(F.col(url))
-    split = pages.withColumn("host", host).withColumn("path", path)
-    reputation = host_reputation(split.select("host", F.col(bad).alias("bad")))
+    host, path = host_and_path(F.col("__url"))
+    split = pages.select(F.col(url).alias("__url"), F.col(bad).alias("__bad"), *[c for c in pages.columns if c not in ADDED])
+    split = split.withColumn("host", host).withColumn("path", path)
+    reputation = host_reputation(split.select("host", F.col("__bad").alias("bad")))
     judged = split.join(reputation.withColumnRenamed("host", "__host"), F.col("host") == F.col("__host"), "left")
     own = F.when(F.col("bad_rate_low") > most_bad, "block").otherwise("allow")
     return (judged.withColumn("__rule", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("rule", F.col("__rule.rule")).withColumn("verdict", F.coalesce("__rule.verdict", own))
-            .drop("__rule", "__host"))
+            .drop("__rule", "__host", "__url", "__bad"))
 
 
 def page_is_junk(html: Column, most_marks: int = 5) -> Column:
