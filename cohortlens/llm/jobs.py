@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, slots, url_reputation
+from cohortlens.llm import decontamination, language, mixing, near_duplicates, passages, personal_data, quality, slots, url_reputation
 from cohortlens.llm.text import utf8_bytes, word_count
 from cohortlens.session import shared_dir
 from cohortlens.sources import read_table, store
@@ -94,3 +94,8 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document, named by its smallest document id."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_classes(documents, "doc_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that occurred earlier are removed."""
+    return passages.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), "doc_id")
