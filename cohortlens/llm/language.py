@@ -4,7 +4,7 @@ A language is a probability per piece of a fixed public vocabulary. A word's pro
 ways to cut it into pieces, which a forward pass computes in one sweep; a text's is the product over its words.
 The piece probabilities are fitted by expectation-maximisation on word counts of labelled documents.
 
-Words are independent, so a task scores each distinct word once and reuses the result for every document it
+Words are runs of letters in lower case. They are independent, so a task scores each distinct word once and reuses the result for every document it
 holds. Runs longer than ``CHUNK`` characters are scored in pieces of that length, which bounds the work per
 character. Characters outside the vocabulary cost the same in every language.
 
@@ -28,8 +28,9 @@ VOCABULARY = "piece_bpe_32k.model"
 CHUNK = 32
 RARE = 1e-7  # probability of a single character that no piece covers, and the least of any piece
 START = "▁"  # marks the beginning of a word in the vocabulary
-LETTER = re.compile(r"[^\W\d_]")
-CACHED_WORDS = 1_000_000
+LETTERS = re.compile(r"[^\W\d_]+")
+CACHED_WORDS = 300_000
+TOGETHER = 20_000  # new words scored at once
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -66,13 +67,13 @@ class PieceTable:
     def edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """All (word, start, end, piece) with a piece of the vocabulary at word[start:end].
 
-        Every single character also has an edge with piece number ``size`` (unknown), so each word has a cut.
+        Characters that are no piece get the piece number ``size`` (unknown), so each word has a cut.
         """
         length = np.fromiter(map(len, words), np.int64, len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         word = np.repeat(np.arange(len(words)), length)
         start = np.arange(len(chars)) - np.repeat(np.cumsum(length) - length, length)
-        found = [(word, start, start + 1, np.full(len(chars), self.size))]
+        found, known = [], np.zeros(len(chars), bool)
         at, node, depth = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
         while len(at):
             key = (node << 21) | chars[at + depth]
@@ -81,9 +82,13 @@ class PieceTable:
             at, node, depth = at[hit], self.next[place[hit]], depth + 1
             piece = self.piece[node]
             whole = piece >= 0
+            if depth == 1:
+                known[at[whole]] = True
             found.append((word[at[whole]], start[at[whole]], start[at[whole]] + depth, piece[whole]))
             more = start[at] + depth < length[word[at]]
             at, node = at[more], node[more]
+        rest = np.flatnonzero(~known)
+        found.append((word[rest], start[rest], start[rest] + 1, np.full(len(rest), self.size)))
         return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -120,6 +125,11 @@ def _backward(edges: tuple[np.ndarray, ...], chance: np.ndarray, length: np.ndar
     return total
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters of a text in lower case."""
+    return LETTERS.findall(text.lower()) if text else []
+
+
 def chunks(word: str) -> list[str]:
     """A word as the model sees it: marked at its start, and cut where it is very long."""
     marked = START + word
@@ -159,7 +169,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], documents: int = 1500)
     chosen = F.lit(False)
     for lang, share in shares.items():
         chosen = chosen | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
-    counts = known.where(chosen).select("lang", F.explode(F.split("text", r"\s+")).alias("word")).where("word <> ''").groupBy(
+    counts = known.where(chosen).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word")).groupBy(
         "lang", "word").agg(F.count(F.lit(1)).alias("n"))
 
     def fit(own: pd.DataFrame) -> pd.DataFrame:
@@ -186,8 +196,8 @@ class Scorer:
             self.row, self.score = {}, self.score[:0]
         new = sorted((w for w in words if w not in self.row), key=len)
         scores = [self.score]
-        for first in range(0, len(new), 50_000):
-            block = new[first:first + 50_000]
+        for first in range(0, len(new), TOGETHER):
+            block = new[first:first + TOGETHER]
             parts = [chunks(w) for w in block]
             texts = [p for own in parts for p in own]
             length = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -197,11 +207,10 @@ class Scorer:
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
         self.score = np.concatenate(scores)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its posterior probability."""
-        if not text or not self.languages or not LETTER.search(text):
+    def predict(self, words: list[str]) -> tuple[str, float]:
+        """The most likely language of a text's words and its posterior probability."""
+        if not words:
             return UNKNOWN, 0.0
-        words = text.split()
         total = self.score[np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))].sum(axis=0)
         odds = np.exp(total - total.max())
         return self.languages[int(total.argmax())], float(odds.max() / odds.sum())
@@ -218,11 +227,11 @@ def predict_language(text: Column, spark, pieces: list[str], models: dict[str, n
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(*shared.value) if shared.value[1] else None
         for texts in batches:
-            if scorer:
-                scorer.learn(set().union(*(t.split() for t in texts if t)))
-                rows = [scorer.predict(t) for t in texts]
-            else:
-                rows = [(UNKNOWN, 0.0)] * len(texts)
+            rows = [(UNKNOWN, 0.0)] * len(texts) if scorer is None else []
+            while len(rows) < len(texts):
+                split = [words_of(t) for t in texts.iloc[len(rows):len(rows) + 500]]
+                scorer.learn(set().union(*split))
+                rows += [scorer.predict(words) for words in split]
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return predict(text)
