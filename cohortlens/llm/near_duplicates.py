@@ -34,7 +34,8 @@ RUN_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
 GROUP = 8
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+TOGETHER = 100  # texts whose darts are thrown at once
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,47 +51,55 @@ def uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53
 
 
-def regions(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Cut every element's weight into unit regions: (region hash, filled share of the region).
+def counted_regions(keys: np.ndarray) -> np.ndarray:
+    """One region per occurrence of every key: its weight is how often it occurs."""
+    keys = np.sort(keys)
+    number = np.arange(len(keys))
+    number -= np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), number, 0))
+    return mix(keys + number.astype(np.uint64) * STEP)
 
-    Without weights, repeated keys count as weight.
-    """
-    if weights is None:
-        keys = np.sort(keys)
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        number = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
-        return mix(keys + number.astype(np.uint64) * STEP), np.ones(len(keys))
+
+def weighted_regions(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut every element's weight into unit regions: (region hash, filled share of the region)."""
     count = np.ceil(weights).astype(np.int64)
     number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     return mix(np.repeat(keys, count) + number.astype(np.uint64) * STEP), np.minimum(np.repeat(weights, count) - number, 1.0)
 
 
-def dart_signature(region: np.ndarray, filled: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart per coordinate.
+def dart_signatures(region: np.ndarray, filled: np.ndarray | None, lengths: np.ndarray, size: int) -> np.ndarray:
+    """The earliest dart per coordinate of many texts at once: [text, coordinate].
 
-    Darts arrive at each region as a Poisson process over rank, so a short text looks further in rank than a
-    long one and still sees the same first darts. A dart beyond the filled share of its region misses.
+    ``region`` holds the regions of all texts one after the other, ``lengths`` their number per text (at least
+    one), and ``filled`` the filled shares (None: all full). Darts arrive at each region as a Poisson process over
+    rank, so a short text looks further in rank than a long one and still sees the same first darts. A dart beyond
+    the filled share of its region misses.
     """
-    limit = size * (np.log(size) + 2) / max(filled.sum(), 1e-9)
-    while True:
-        signature = np.zeros(size, np.uint64)
-        alive, rank, ranks, darts = np.arange(len(region)), np.zeros(len(region)), [], []
+    signature = np.zeros((len(lengths), size), np.uint64)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    weight = lengths if filled is None else np.bincount(owner, filled, len(lengths))
+    limit = size * (np.log(size) + 2) / weight
+    while len(owner):
+        alive, rank, ranks, darts, texts = np.arange(len(owner)), np.zeros(len(owner)), [], [], []
         number = 0
         while len(alive):
             number += 1
             dart = mix(region[alive] + np.array([number], np.uint64) * BASE)
             rank = rank - np.log(uniform(dart))
-            near = rank <= limit
+            near = np.flatnonzero(rank <= limit[owner[alive]])
             alive, rank, dart = alive[near], rank[near], dart[near]
-            hit = uniform(mix(dart + STEP)) <= filled[alive]
+            hit = slice(None) if filled is None else uniform(mix(dart + STEP)) <= filled[alive]
             ranks.append(rank[hit])
             darts.append(dart[hit])
-        rank, dart = np.concatenate(ranks), mix(np.concatenate(darts) ^ STEP)
-        latest_first = np.argsort(-rank, kind="stable")
-        signature[(dart[latest_first] % np.uint64(size)).astype(np.int64)] = dart[latest_first]
-        if signature.all():
-            return signature
-        limit *= 2
+            texts.append(owner[alive][hit])
+        dart, text = np.concatenate(darts), np.concatenate(texts)
+        latest_first = np.argsort(-np.concatenate(ranks), kind="stable")
+        dart, text = mix(dart[latest_first] ^ STEP), text[latest_first]
+        signature[text, (dart % np.uint64(size)).astype(np.int64)] = dart
+        short = ~signature.all(axis=1)  # a coordinate without a dart: look twice as far
+        limit[short] *= 2
+        again = short[owner]
+        region, owner, filled = region[again], owner[again], None if filled is None else filled[again]
+    return signature
 
 
 class WordHashes(dict):
@@ -107,12 +116,12 @@ def word_runs(words: list[str], hashes: WordHashes) -> np.ndarray:
     return rolling(ids, min(RUN_WORDS, len(ids))) if len(ids) else ids
 
 
-def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One 64-bit key per band."""
-    table = signature.reshape(bands, rows)
-    key = np.arange(bands, dtype=np.uint64)
+def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One 64-bit key per text and band."""
+    table = signatures.reshape(-1, bands, rows)
+    key = np.tile(np.arange(bands, dtype=np.uint64), (len(table), 1))
     for row in range(rows):
-        key = mix(key * BASE + table[:, row])
+        key = mix(key * BASE + table[:, :, row])
     return key.view(np.int64)
 
 
@@ -123,18 +132,21 @@ def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Per text: a hash of its weighted set, its band keys, and 32-bit hashes of its regions for exact checks."""
     hashes = WordHashes()
     for texts in batches:
-        if len(hashes) > CACHED_WORDS:
-            hashes.clear()
         rows = []
-        for text in texts:
-            words = tokens(text)
-            if not words:
-                rows.append((None, None, None))
-                continue
-            region, filled = regions(word_runs(words, hashes))
-            node = mix(mix(region ^ STEP).sum(keepdims=True) + np.array([len(region)], np.uint64) * BASE)
-            keys = band_keys(dart_signature(region, filled, BANDS * ROWS), BANDS, ROWS)
-            rows.append((int(node.view(np.int64)[0]), keys, (region >> np.uint64(32)).astype(np.uint32).tobytes()))
+        for first in range(0, len(texts), TOGETHER):
+            if len(hashes) > CACHED_WORDS:
+                hashes.clear()
+            found = [counted_regions(word_runs(words, hashes)) if (words := tokens(text)) else None
+                     for text in texts.iloc[first:first + TOGETHER]]
+            full = [region for region in found if region is not None]
+            if full:
+                lengths = np.fromiter(map(len, full), np.int64, len(full))
+                region = np.concatenate(full)
+                keys = iter(band_keys(dart_signatures(region, None, lengths, BANDS * ROWS), BANDS, ROWS))
+                whole = np.add.reduceat(mix(region ^ STEP), np.cumsum(lengths) - lengths)
+                nodes = iter(mix(whole + lengths.astype(np.uint64) * BASE).view(np.int64).tolist())
+            rows += [(None, None, None) if region is None else
+                     (next(nodes), next(keys), (region >> np.uint64(32)).astype(np.uint32).tobytes()) for region in found]
         yield pd.DataFrame(rows, columns=["node", "bands", "regions"]).astype({"node": "Int64"})
 
 
