@@ -16,6 +16,9 @@ from cohortlens.session import shared_dir
 from cohortlens.sources.schemas import SCHEMAS
 
 
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -61,7 +64,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(run)
+    # The shuffles below a written table are never read again, so their files are freed with the write.
+    session = df.sparkSession
+    before = session.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    session.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        writer.parquet(run)
+    finally:
+        session.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
