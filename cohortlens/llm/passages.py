@@ -26,23 +26,23 @@ from cohortlens.llm.suffix_merge import repeated_windows
 from cohortlens.sources import store
 
 WINDOW = 100
-PIECE = 24
+PIECE, LONG_PIECE = 32, 96
 KNOWN = 80  # characters by which the sorted shards are first interleaved
-SHARD_BYTES, BUCKET_BYTES = 250_000, 750_000
-STRINGS = "array<struct<key:bigint,start:int,string:binary>>"
+SHARD_BYTES, BUCKET_BYTES = 150_000, 300_000
+TOGETHER = 200  # texts cut up at once
 
 
-def runs(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share their smallest piece: (key, first window, number of windows)."""
-    count = len(data) - window + 1
+def runs(data: bytes, size: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that share their smallest piece of ``size`` bytes: (key, first window, number of windows)."""
+    count = len(data) - WINDOW + 1
     if count < 1:
         return (np.zeros(0, np.int64),) * 3
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    places = len(data) - PIECE + 1
+    places = len(data) - size + 1
     piece = np.zeros(places, np.uint64)
-    for at in range(0, PIECE, 8):
+    for at in range(0, size, 8):
         piece = mix(piece + words[at:at + places])
-    smallest, reach, width = piece, 1, window - PIECE + 1
+    smallest, reach, width = piece, 1, WINDOW - size + 1
     while reach < width:  # minimum over ever wider ranges
         step = min(reach, width - reach)
         smallest = np.minimum(smallest[:-step], smallest[step:])
@@ -57,16 +57,42 @@ def _keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([runs((text or "").encode())[0] for text in texts])
 
 
-def _strings(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The strings of the wanted runs of every text."""
-    for texts, wanted in batches:
-        out = []
-        for text, numbers in zip(texts, wanted):
-            data = text.encode()
-            key, first, count = (part[np.sort(numbers)] for part in runs(data))
-            out.append([{"key": k, "start": a, "string": data[a:a + n + WINDOW - 1]}
-                        for k, a, n in zip(key.tolist(), first.tolist(), count.tolist())])
-        yield pd.Series(out)
+    for batch in batches:
+        for at in range(0, len(batch), TOGETHER):
+            out = []
+            for row in batch.iloc[at:at + TOGETHER].itertuples(index=False):
+                data = row.text.encode()
+                for key, first, count in zip(*(part[row.numbers].tolist() for part in runs(data))):
+                    out.append((row.doc, row.node, key, first, data[first:first + count + WINDOW - 1]))
+            yield pd.DataFrame(out, columns=["doc", "node", "key", "start", "string"])
+
+
+def find_repeats(strings: list[bytes]) -> list[np.ndarray]:
+    """Starts of the windows of every string that occur earlier in the list.
+
+    A passage with thousands of different surroundings gives one bucket many strings. Their windows are then dealt
+    out once more by a piece nearly as long as a window, and each part is compared on its own.
+    """
+    parts = 1 + sum(map(len, strings)) // (2 * BUCKET_BYTES)
+    if parts == 1:
+        return repeated_windows(strings, WINDOW, SHARD_BYTES, KNOWN)
+    dealt: list[list[tuple[int, int, int]]] = [[] for _ in range(8 * parts)]
+    for number, string in enumerate(strings):
+        for key, first, count in zip(*(part.tolist() for part in runs(string, LONG_PIECE))):
+            dealt[key % len(dealt)].append((number, first, count))
+    found: list[list[np.ndarray]] = [[] for _ in strings]
+    for own in dealt:
+        seen: dict[bytes, tuple[int, int]] = {}
+        for number, first, count in own:
+            string = strings[number][first:first + count + WINDOW - 1]
+            if seen.setdefault(string, (number, first)) != (number, first):
+                found[number].append(np.arange(first, first + count))
+        if seen:
+            for (number, first), starts in zip(seen.values(), repeated_windows(list(seen), WINDOW, SHARD_BYTES, KNOWN)):
+                found[number].append(starts + first)
+    return [np.sort(np.concatenate(own)) if own else np.zeros(0, np.int64) for own in found]
 
 
 def _ranges(starts: np.ndarray) -> list[dict]:
@@ -78,17 +104,22 @@ def _ranges(starts: np.ndarray) -> list[dict]:
 def _find_repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     """Repeated windows of the distinct strings of a bucket, compared in the order of their first occurrence."""
     bucket = bucket.sort_values(["doc", "node", "start"], na_position="first", ignore_index=True)
-    found = repeated_windows(bucket["string"].tolist(), WINDOW, SHARD_BYTES, KNOWN)
+    found = find_repeats(bucket["string"].tolist())
     return pd.DataFrame({"key": bucket["key"], "string_id": bucket["string_id"], "ranges": [_ranges(f) for f in found]})
 
 
+def _packed(start, end):
+    """A byte range as one number that sorts by start, which is cheaper to hand to Python than a struct."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
 def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Remove the covered bytes: their number, the number of maximal runs, and the checksum of the rest."""
     for texts, covered in batches:
         rows = []
         for text, ranges in zip(texts, covered):
             data, kept, at, removed, spans, last = text.encode(), sha256(), 0, 0, 0, -1
-            for start, end in sorted((r["start"], r["end"]) for r in ranges):
+            for start, end in zip(*(part.tolist() for part in np.divmod(np.sort(ranges), 2**32))):
                 if start > last:
                     spans += 1
                     kept.update(data[at:start])
@@ -100,18 +131,20 @@ def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFram
 
 
 def covered_ranges(documents: DataFrame) -> DataFrame:
-    """Byte ranges to remove per distinct text: (node, doc, ranges), from (doc, node, text)."""
+    """Texts with bytes to remove: (node, text, ranges), one row per distinct text, from (doc, node, text)."""
     keys = documents.select("doc", "node", F.pandas_udf(_keys, "array<bigint>")("text").alias("keys"))
     texts = keys.where(F.size("keys") > 0).groupBy("node").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
-    placed = store(texts.select("node", "doc", F.posexplode("keys").alias("number", "key")), "passage-keys")
+    placed = store(texts, "passage-keys").select("node", "doc", F.posexplode("keys").alias("number", "key"))
     often = placed.groupBy(F.col("key").alias("__key")).count().where("count > 1").select("__key")
     wanted = placed.join(often, F.col("key") == F.col("__key"), "left_semi").groupBy("node", "doc").agg(
-        F.collect_list("number").alias("numbers")).withColumnsRenamed({"node": "__node", "doc": "__doc"})
-
-    cut_out = F.pandas_udf(_strings, STRINGS)("text", "numbers")
-    strings = store(
+        F.array_sort(F.collect_list("number")).alias("numbers")).withColumnsRenamed({"node": "__node", "doc": "__doc"})
+    sharing = store(
         documents.join(wanted, (F.col("node") == F.col("__node")) & F.col("doc").eqNullSafe(F.col("__doc")))
-        .select("doc", "node", F.inline(cut_out)).withColumn("string_id", F.xxhash64("string")), "passage-strings")
+        .select("doc", "node", "text", "numbers").dropDuplicates(["node"]), "passage-sharing-texts")
+    doc_type = sharing.schema["doc"].dataType.simpleString()
+    strings = store(
+        sharing.mapInPandas(_strings, f"doc {doc_type}, node bigint, key bigint, start int, string binary")
+        .withColumn("string_id", F.xxhash64("string")), "passage-strings")
     place = F.struct("doc", "node", "start")
     distinct = strings.groupBy("key", "string_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("string").alias("string"))
     distinct = store(distinct, "passage-distinct-strings")
@@ -129,9 +162,10 @@ def covered_ranges(documents: DataFrame) -> DataFrame:
     all_of_it = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("string").alias("end")))
     own = F.when(place.eqNullSafe(F.col("first")), F.coalesce("ranges", F.slice(all_of_it, 1, 0))).otherwise(all_of_it)
     cut = strings.join(known, F.struct("key", "string_id") == F.col("__id")).select(
-        "node", "doc", F.col("start").alias("__at"), F.inline(own))
-    return cut.groupBy("node", "doc").agg(F.collect_list(
-        F.struct((F.col("__at") + F.col("start")).alias("start"), (F.col("__at") + F.col("end")).alias("end"))).alias("ranges"))
+        F.col("node").alias("__node"), F.col("start").alias("__at"), F.inline(own))
+    ranges = cut.groupBy("__node").agg(F.collect_list(
+        _packed(F.col("__at") + F.col("start"), F.col("__at") + F.col("end"))).alias("ranges"))
+    return sharing.join(ranges, F.col("node") == F.col("__node")).select("node", "text", "ranges")
 
 
 def remove_repeats(documents: DataFrame, key: str) -> DataFrame:
@@ -139,10 +173,8 @@ def remove_repeats(documents: DataFrame, key: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     read = documents.select(F.col(key).alias("doc"), text.alias("text"), F.xxhash64(text).alias("node"))
     facts = store(read.select("doc", "node", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), "passage-texts")
-    ranges = covered_ranges(read).withColumnsRenamed({"node": "__node", "doc": "__doc"})
-    same = (F.col("node") == F.col("__node")) & F.col("doc").eqNullSafe(F.col("__doc"))
-    cut = store(read.join(ranges, same).select("node", F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept_sha256 string")(
-        "text", "ranges").alias("cut")), "passage-cuts").groupBy(F.col("node").alias("__node")).agg(F.first("cut").alias("cut"))
+    remove = F.pandas_udf(_cut, "n_removed bigint, n_spans bigint, kept_sha256 string")
+    cut = store(covered_ranges(read).select(F.col("node").alias("__node"), remove("text", "ranges").alias("cut")), "passage-cuts")
 
     first = facts.groupBy(F.col("node").alias("__text")).agg(F.min("doc").alias("__first"))
     rows = facts.groupBy("doc", "node", "n_bytes", "sha").agg(F.count(F.lit(1)).cast("int").alias("n"))
