@@ -9,6 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ from cohortlens.session import shared_dir
 from cohortlens.sources.schemas import SCHEMAS
 
 
+# The run folder behind every table that this process has written.
+_written: WeakKeyDictionary = WeakKeyDictionary()
+
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,7 +65,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     other; :func:`read_latest` finds the newest complete run.
     """
     run = f"{path.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write
+    writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     # The shuffles below a written table are never read again, so their files are freed with the write.
@@ -72,7 +76,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer.parquet(run)
     finally:
         session.conf.set(SHUFFLE_CLEANUP_CONF, before)
-    return df.sparkSession.read.schema(df.schema).parquet(run)
+    table = df.sparkSession.read.schema(df.schema).parquet(run)
+    _written[table] = run
+    return table
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -80,6 +86,12 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, f"{shared_dir(df.sparkSession)}/cohortlens-steps/{name}")
 
 
+def discard(table: DataFrame) -> None:
+    """Delete an intermediate table that :func:`store` returned, once everything built on it is written."""
+    fs, folder = _file_system(table.sparkSession, _written.pop(table))
+    fs.delete(folder, True)
+
+
 def _file_system(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
