@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.near_duplicates import mix
 from cohortlens.llm.suffix_merge import repeated_windows
-from cohortlens.sources import store
+from cohortlens.sources import discard, store
 
 WINDOW = 100
-PIECE, LONG_PIECE = 32, 96
-KNOWN = 80  # characters by which the sorted shards are first interleaved
+PIECE, LONG_PIECE = 32, 88
+KNOWN = 92  # characters by which the sorted shards are first interleaved
 SHARD_BYTES, BUCKET_BYTES = 150_000, 300_000
 TOGETHER = 200  # texts cut up at once
 
@@ -134,13 +134,17 @@ def covered_ranges(documents: DataFrame) -> DataFrame:
     """Texts with bytes to remove: (node, text, ranges), one row per distinct text, from (doc, node, text)."""
     keys = documents.select("doc", "node", F.pandas_udf(_keys, "array<bigint>")("text").alias("keys"))
     texts = keys.where(F.size("keys") > 0).groupBy("node").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
-    placed = store(texts, "passage-keys").select("node", "doc", F.posexplode("keys").alias("number", "key"))
+    keyed = store(texts, "passage-keys")
+    placed = keyed.select("node", "doc", F.posexplode("keys").alias("number", "key"))
     often = placed.groupBy(F.col("key").alias("__key")).count().where("count > 1").select("__key")
-    wanted = placed.join(often, F.col("key") == F.col("__key"), "left_semi").groupBy("node", "doc").agg(
-        F.array_sort(F.collect_list("number")).alias("numbers")).withColumnsRenamed({"node": "__node", "doc": "__doc"})
+    wanted = store(placed.join(often, F.col("key") == F.col("__key"), "left_semi").groupBy(
+        F.col("node").alias("__node"), F.col("doc").alias("__doc")).agg(
+        F.array_sort(F.collect_list("number")).alias("numbers")), "passage-shared-runs")
+    discard(keyed)
     sharing = store(
         documents.join(wanted, (F.col("node") == F.col("__node")) & F.col("doc").eqNullSafe(F.col("__doc")))
-        .select("doc", "node", "text", "numbers").dropDuplicates(["node"]), "passage-sharing-texts")
+        .select("doc", "node", "text", "numbers").dropDuplicates(["doc", "node"]), "passage-sharing-texts")
+    discard(wanted)
     doc_type = sharing.schema["doc"].dataType.simpleString()
     strings = store(
         sharing.mapInPandas(_strings, f"doc {doc_type}, node bigint, key bigint, start int, string binary")

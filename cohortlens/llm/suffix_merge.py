@@ -17,7 +17,8 @@ import numpy as np
 
 @dataclass
 class Shard:
-    """Sorted suffixes of some strings: where each starts, the character before it, and its first characters.
+    """Sorted suffixes of some strings: where each starts, the character before it, its first characters, and
+    whether it ends within them.
 
     Characters are raised by one; 0 ends a string. Equal suffixes keep the order of their strings.
     """
@@ -25,6 +26,8 @@ class Shard:
     start: np.ndarray
     before: np.ndarray
     head: np.ndarray
+    ended: np.ndarray
+    strings: int
 
 
 def _heads(text: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
@@ -62,7 +65,7 @@ def sort_shard(strings: list[bytes], size: int) -> Shard:
         depth *= 2
     before = text[order - 1]
     before[np.isin(order, first)] = 0
-    return Shard(order, before, head[order])
+    return Shard(order, before, sorted_head, left[order] < size, len(strings))
 
 
 def common_prefix_groups(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,11 +77,11 @@ def common_prefix_groups(shards: list[Shard], depth: int) -> tuple[np.ndarray, n
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.start) for s in shards])
     before = np.concatenate([s.before for s in shards])
     head = np.concatenate([s.head for s in shards])
-    ends = source[np.flatnonzero(head == b"")]
+    ends = np.repeat(np.arange(len(shards), dtype=np.uint8), [s.strings for s in shards])
     known = head.dtype.itemsize
     order = np.argsort(head, kind="stable")
     mixed, ordered = source[order], head[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) | (np.char.str_len(ordered) < known)
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) | np.concatenate([s.ended for s in shards])[order]
     for _ in range(depth - known):
         if new.all():
             break
