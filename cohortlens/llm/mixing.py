@@ -50,7 +50,7 @@ def source_targets(measured: DataFrame, weights: tuple[float, ...] = WEIGHTS, sh
         .withColumn("__fill", (share * F.sum("source_size").over(everything) - F.col("__used")) / F.col("__rest"))
     )
     # The first source whose cap lies above the common level ends the capped prefix.
-    level = F.min(F.when(F.col("__level") >= F.col("__fill"), F.struct("__level", "__fill"))).over(everything)["__fill"]
+    level = F.min(F.when(F.col("__level") >= F.col("__fill"), F.struct("__level", (-F.col("__rest")).alias("__place"), "__fill"))).over(everything)["__fill"]
     target = F.least("__cap", F.coalesce(level * F.col("__w"), F.col("__cap")))
     return capped.select("source", "source_size", target.alias("target"))
 
