@@ -4,6 +4,9 @@ A window with an ``orderBy`` and no ``partitionBy`` sends the whole table to a s
 rows are range-partitioned by the key (sampled boundaries, so partitions stay balanced), each partition's
 totals are summed (one row per partition: a table bounded by the partition count, broadcast back), and
 each row adds the totals of all earlier partitions to its running sum inside its own partition.
+
+Spark samples the boundaries anew whenever such a partitioning runs, so the rows are written once with the
+number of their partition, and totals and running sums are both read from there.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.sources import store
+
 
 def running_totals(df: DataFrame, order: str, values: list[str], descending: bool = False,
                    partitions: int | None = None, prefix: str = "cum_") -> DataFrame:
@@ -22,7 +27,7 @@ def running_totals(df: DataFrame, order: str, values: list[str], descending: boo
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(order).desc() if descending else F.col(order).asc()
-    ranged = df.repartitionByRange(n, key).withColumn("__part", F.spark_partition_id())
+    ranged = store(df.repartitionByRange(n, key).withColumn("__part", F.spark_partition_id()), "ranged-rows")
     totals = ranged.groupBy("__part").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *[F.coalesce(F.sum(f"__t_{v}").over(earlier), F.lit(0)).alias(f"__o_{v}")

@@ -18,7 +18,7 @@ from cohortlens.operators.asof import forward_partner
 from cohortlens.operators.cumulative import running_totals_by_entity
 from cohortlens.operators.scale import yeo_johnson_standardize
 from cohortlens.session import output_dir
-from cohortlens.sources import Tables, build_or_reuse, write_table
+from cohortlens.sources import Tables, build_or_reuse, store, write_table
 
 # Diagnosis codes (ICD-9, no dot) of cirrhosis.
 CIRRHOSIS_CODES = [5712, 5715, 5716]
@@ -302,6 +302,7 @@ def aki_persistence(spark: SparkSession, root: str) -> DataFrame:
 def aki_cohort(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole kidney-injury cohort job; writes the anchor table (replacing earlier runs) and returns it."""
     anchors, series = _cohort_rows(spark, root, out_dir)
+    anchors = store(anchors, "aki-outcomes")  # read several times below
     table = anchors.join(persistence(anchors, series), "hadm_id", "left").select(
         "subject_id", "hadm_id", "restriction_time", "death_interval", "outcome_death", "outcome_dialysis",
         "outcome_stage", "outcome_aki_persistent",

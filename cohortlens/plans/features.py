@@ -128,9 +128,9 @@ class Inputs:
         return write_table(df, output_dir(self.spark, self.root) + "/" + name)
 
 
-def presence_feature_selection(spark: SparkSession, root: str, restrict: bool = True,
+def presence_feature_selection(spark: SparkSession, root: str, restrict: bool = False,
                                threshold: float = PRESENCE_THRESHOLD) -> DataFrame:
-    """Extract rows of well-covered items and well-covered admissions (by default up to two days after onset)."""
+    """Extract rows of well-covered items and well-covered admissions (optionally only up to two days after onset)."""
     return Inputs(spark, root).selected(restrict, threshold)
 
 

@@ -154,7 +154,7 @@ matrix AS (SELECT hadm_id, CAST(j AS INTEGER) AS j, CAST(value AS DOUBLE) AS val
 
 BASE = f"WITH {ALL_CTES}, {OUTCOME_CTE}, {EXTRACT_CTE}"
 
-PRESENCE_FEATURE_SELECTION_SQL = f"{BASE} SELECT * FROM sel_r"
+PRESENCE_FEATURE_SELECTION_SQL = f"{BASE} SELECT * FROM sel_w"
 CENTRAL_TENDENCY_FEATURES_SQL = f"{BASE}, {CT_CTE} SELECT * FROM ct"
 KNN_IMPUTE_SQL = f"{BASE}, {CT_CTE}, {KNN_CTE} SELECT * FROM knn"
 NEAREST_NEIGHBORS_SQL = f"{BASE}, {CT_CTE}, {KNN_CTE}, {NN_CTE} SELECT * FROM nn"

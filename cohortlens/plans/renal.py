@@ -148,15 +148,17 @@ def chart_extract_incremental(spark: SparkSession, root: str, out_dir: str | Non
     emitted row ids are kept in a checkpoint beside the extract, so reruns and restarts after a failure
     neither lose nor repeat rows.
     """
-    anchors = renal_replacement_cohort(spark, root, out_dir)
     base = output_dir(spark, root, out_dir)
     sink = base + "/rrt_chart_extract_stream"
     query = run_chart_extract_stream(
-        spark, source or table_path(root, "chart_events"), SCHEMAS["chart_events"], anchors, sink,
+        spark, source or table_path(root, "chart_events"), SCHEMAS["chart_events"], sink,
         base + "/_checkpoints/rrt_chart_extract_stream", max_files_per_trigger,
     )
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    # The cohort is applied on reading: an admission that joins it later has its earlier readings too.
+    cohort = renal_replacement_cohort(spark, root, out_dir).select("hadm_id")
+    return spark.read.parquet(sink).join(cohort, "hadm_id", "left_semi").select(
+        "row_id", "hadm_id", "item", "charttime", "value")
 
 
 def lab_rows(lab_events: DataFrame, anchors: DataFrame, lookback_days: float | None = None) -> DataFrame:
@@ -316,6 +318,7 @@ def family_events(t: Tables, anchors: DataFrame) -> DataFrame:
                                                  F.col("charttime").alias("ts"), "value")
     inf = infusion_rows(t.input_events, anchors).select(F.lit("infusion").alias("family"), "hadm_id", "item",
                                                         F.col("starttime").alias("ts"), F.col("amount").alias("value"))
+    inf = inf.distinct()  # without the weight, infusions that differed in nothing else are the same
     urine = urine_rows(t.output_events, anchors).select(F.lit("urine").alias("family"), "hadm_id", "item",
                                                         F.col("charttime").alias("ts"), "value")
     return chart.unionByName(lab).unionByName(inf).unionByName(urine)

@@ -135,7 +135,7 @@ FAMILY_CTE = f"""
 ev AS (
   SELECT 'chart' AS family, hadm_id, item, charttime AS ts, value FROM chart
   UNION ALL SELECT 'lab', hadm_id, item, charttime, value FROM lab
-  UNION ALL SELECT 'infusion', hadm_id, item, starttime, amount FROM infusion
+  UNION ALL SELECT DISTINCT 'infusion', hadm_id, item, starttime, amount FROM infusion
   UNION ALL SELECT 'urine', hadm_id, item, charttime, value FROM urine
 ),
 fsplit AS (

@@ -26,17 +26,16 @@ from cohortlens.functions import plain_number
 from cohortlens.sources.tables import is_file
 
 
-def chart_stream_rows(stream: DataFrame, cohort: DataFrame) -> DataFrame:
-    """``(row_id, hadm_id, item, charttime, value)`` of cohort readings with a number, each row_id once."""
+def chart_stream_rows(stream: DataFrame) -> DataFrame:
+    """``(row_id, hadm_id, item, charttime, value)`` of all readings with a number, each row_id once."""
     rows = stream.select(
         "row_id", "hadm_id", F.col("itemid").cast("string").alias("item"), "charttime",
         plain_number("value").alias("value"),
     ).where(F.col("hadm_id").isNotNull() & F.col("value").isNotNull() & F.col("charttime").isNotNull())
-    kept = rows.join(cohort.select("hadm_id").distinct(), "hadm_id", "left_semi")
-    return kept.dropDuplicates(["row_id"]).select("row_id", "hadm_id", "item", "charttime", "value")
+    return rows.dropDuplicates(["row_id"]).select("row_id", "hadm_id", "item", "charttime", "value")
 
 
-def run_chart_extract_stream(spark: SparkSession, source: str, schema: StructType, cohort: DataFrame, sink: str,
+def run_chart_extract_stream(spark: SparkSession, source: str, schema: StructType, sink: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
                              available_now: bool = True):
     """Start the incremental chart extract from the event files under ``source`` (a folder or one file).
@@ -52,7 +51,7 @@ def run_chart_extract_stream(spark: SparkSession, source: str, schema: StructTyp
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = chart_stream_rows(reader.parquet(source), cohort)
+    rows = chart_stream_rows(reader.parquet(source))
     writer = (
         rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     )

@@ -62,17 +62,17 @@ def test_stop_mid_run_then_resume(spark, sf001, tmp_path):
         _land(p)
     cohort = renal.renal_replacement_cohort(spark, sf001, out)
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    query = run_chart_extract_stream(spark, folder, SCHEMAS["chart_events"], cohort, sink, ckpt,
+    query = run_chart_extract_stream(spark, folder, SCHEMAS["chart_events"], sink, ckpt,
                                      max_files_per_trigger=1, available_now=False)
     deadline = time.time() + 120
     while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
         time.sleep(0.5)
     query.stop()
     partial = spark.read.parquet(sink).count()
-    resumed = run_chart_extract_stream(spark, folder, SCHEMAS["chart_events"], cohort, sink, ckpt,
+    resumed = run_chart_extract_stream(spark, folder, SCHEMAS["chart_events"], sink, ckpt,
                                        max_files_per_trigger=1)
     resumed.awaitTermination()
-    got = spark.read.parquet(sink)
+    got = spark.read.parquet(sink).join(cohort, "hadm_id", "left_semi").select("row_id", "hadm_id", "item", "charttime", "value")
     expected = duck(renal_sql.CHART_EXTRACT_INCREMENTAL_SQL, sf001)
-    assert 0 < partial < len(expected)
+    assert 0 < partial < spark.read.parquet(sink).count()
     assert_same_rows(got, expected)
