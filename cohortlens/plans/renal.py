@@ -16,7 +16,7 @@ from cohortlens.operators.bins import split_at_anchor, time_bins, time_step_pane
 from cohortlens.operators.reshape import dense_long, ordered_vector
 from cohortlens.operators.scale import min_max_scale
 from cohortlens.session import output_dir
-from cohortlens.sources import Tables, write_table
+from cohortlens.sources import Tables, read_table, write_table
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming.extract import run_chart_extract_stream
@@ -53,9 +53,19 @@ def rrt_cohort(procedure_events: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
-def renal_replacement_cohort(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+class AllTherapyTables(Tables):
+    """The tables of a data set with renal therapy from both bedside systems in ``procedure_events``."""
+
+    @property
+    def procedure_events(self) -> DataFrame:
+        first, second = (read_table(self.spark, self.root, name) for name in ("procedure_events", "therapy_events"))
+        return first.unionByName(second)
+
+
+def renal_replacement_cohort(spark: SparkSession, root: str, out_dir: str | None = None,
+                             tables: Tables | None = None) -> DataFrame:
     """The RRT anchor table; written (replacing earlier runs) for all later steps and returned."""
-    t = Tables(spark, root)
+    t = tables or Tables(spark, root)
     return write_table(rrt_cohort(t.procedure_events, t.patients), output_dir(spark, root, out_dir) + "/rrt_anchor")
 
 
@@ -352,13 +362,14 @@ def panel_features(events: DataFrame, anchors: DataFrame, steps: int = PANEL_STE
                          F.col("c.value").alias("value"))
 
 
-def consolidated_panel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def consolidated_panel(spark: SparkSession, root: str, out_dir: str | None = None,
+                       tables: Tables | None = None) -> DataFrame:
     """Final sequence dataset: joined family panels (first 28 steps per side) plus static features.
 
     Static features appear with side 'const' and step 0. Written as a table, replacing earlier runs.
     """
-    t = Tables(spark, root)
-    anchors = renal_replacement_cohort(spark, root, out_dir)
+    t = tables or Tables(spark, root)
+    anchors = renal_replacement_cohort(spark, root, out_dir, tables)
     panel = panel_features(family_events(t, anchors), anchors)
     demo = rrt_demographics(anchors, t.admissions, t.patients)
     history = earlier_codes(t.diagnoses_icd, t.admissions).join(anchors.select("hadm_id"), "hadm_id", "left_semi")
@@ -408,10 +419,11 @@ def flatten_panel(panel: DataFrame, outcomes: DataFrame, head: int = PANEL_STEPS
     )
 
 
-def flattened_training_matrix(spark: SparkSession, root: str, head: int = PANEL_STEPS) -> DataFrame:
+def flattened_training_matrix(spark: SparkSession, root: str, head: int = PANEL_STEPS,
+                              tables: Tables | None = None) -> DataFrame:
     """One scaled row per admission from the after-side panel and static features, outcome attached."""
-    panel = consolidated_panel(spark, root)
-    return flatten_panel(panel, renal_replacement_cohort(spark, root), head)
+    panel = consolidated_panel(spark, root, tables=tables)
+    return flatten_panel(panel, renal_replacement_cohort(spark, root, tables=tables), head)
 
 
 def step_pairs(panel: DataFrame) -> DataFrame:
