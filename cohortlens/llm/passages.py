@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.near_duplicates import mix
+from cohortlens.llm.near_duplicates import STEP, mix
 from cohortlens.llm.suffix_merge import repeated_windows
 from cohortlens.sources import discard, store
 
@@ -41,7 +41,8 @@ def runs(data: bytes, size: int = PIECE) -> tuple[np.ndarray, np.ndarray, np.nda
     places = len(data) - size + 1
     piece = np.zeros(places, np.uint64)
     for at in range(0, size, 8):
-        piece = mix(piece + words[at:at + places])
+        piece = piece * STEP + words[at:at + places]
+    piece = mix(piece)
     smallest, reach, width = piece, 1, WINDOW - size + 1
     while reach < width:  # minimum over ever wider ranges
         step = min(reach, width - reach)
