@@ -4,8 +4,7 @@ The job finds admissions with a cirrhosis diagnosis, tests three kidney-injury c
 and urine output, takes the earliest hit as the onset (the anchor time), and builds the anchor table with
 its outcomes: death interval, 28-day death, dialysis, stage and persistence.
 
-All per-admission logic runs in windows and aggregates partitioned by ``hadm_id``; the event tables are
-shuffled once by admission and every criterion reuses that partitioning.
+All per-admission logic runs in windows and aggregates partitioned by ``hadm_id`` or a finer key.
 """
 
 from __future__ import annotations
@@ -50,8 +49,8 @@ def cirrhosis_admissions(spark: SparkSession, root: str) -> DataFrame:
     return cirrhosis_from_diagnoses(Tables(spark, root).diagnoses_icd)
 
 
-def creatinine_series(lab_events: DataFrame, admissions: DataFrame | None = None) -> DataFrame:
-    """Numeric creatinine readings ``(hadm_id, charttime, value)``, one row per distinct triple.
+def creatinine_readings(lab_events: DataFrame, admissions: DataFrame | None = None) -> DataFrame:
+    """Numeric creatinine readings ``(hadm_id, charttime, value)`` as entered, repeats included.
 
     The float admission id is read as an integer; value text must be a plain decimal.
     """
@@ -62,7 +61,12 @@ def creatinine_series(lab_events: DataFrame, admissions: DataFrame | None = None
     ).where(F.col("hadm_id").isNotNull() & F.col("value").isNotNull() & F.col("charttime").isNotNull())
     if admissions is not None:
         rows = rows.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-    return rows.distinct()
+    return rows
+
+
+def creatinine_series(lab_events: DataFrame, admissions: DataFrame | None = None) -> DataFrame:
+    """The readings of :func:`creatinine_readings`, one row per distinct triple."""
+    return creatinine_readings(lab_events, admissions).distinct()
 
 
 def creatinine_forward_pairs(spark: SparkSession, root: str, hours: float = 48) -> DataFrame:

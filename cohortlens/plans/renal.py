@@ -16,7 +16,7 @@ from cohortlens.operators.bins import split_at_anchor, time_bins, time_step_pane
 from cohortlens.operators.reshape import dense_long, ordered_vector
 from cohortlens.operators.scale import min_max_scale
 from cohortlens.session import output_dir
-from cohortlens.sources import Tables, read_table, write_table
+from cohortlens.sources import Tables, read_table, store, write_table
 from cohortlens.sources.schemas import SCHEMAS
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming.extract import run_chart_extract_stream
@@ -82,19 +82,34 @@ def interval_extent(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- demographics
 
 
-def rrt_demographics(cohort: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Gender flag, age at therapy start in seconds, and ethnicity one-hot over the top four texts + OTHER."""
-    rows = (
+def _cohort_people(cohort: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    return (
         cohort.select("hadm_id", "starttime")
         .join(admissions.select("hadm_id", "subject_id", "ethnicity"), "hadm_id", "inner")
         .join(patients.select("subject_id", "gender", "dob"), "subject_id", "inner")
     )
-    # The four most frequent texts: a distributed top-k over the per-text counts, then ranked (4 rows).
+
+
+def common_ethnicities(cohort: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """The cohort's four most frequent ethnicity texts, ranked: ``(ethnicity, rank)``."""
+    rows = _cohort_people(cohort, admissions, patients)
+    # A distributed top-k over the per-text counts, then ranked (4 rows).
     top = (
         rows.where(F.col("ethnicity").isNotNull()).groupBy("ethnicity").count()
         .orderBy(F.desc("count"), F.asc("ethnicity")).limit(4)
     )
-    top = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("ethnicity"))))
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc("ethnicity")))
+    return top.select("ethnicity", rank.alias("rank"))
+
+
+def rrt_demographics(cohort: DataFrame, admissions: DataFrame, patients: DataFrame,
+                     groups: DataFrame | None = None) -> DataFrame:
+    """Gender flag, age at therapy start in seconds, and ethnicity one-hot over four texts + OTHER.
+
+    The texts are those of ``groups`` (from :func:`common_ethnicities`), by default the cohort's own.
+    """
+    rows = _cohort_people(cohort, admissions, patients)
+    top = groups if groups is not None else common_ethnicities(cohort, admissions, patients)
     rows = rows.join(F.broadcast(top.select("ethnicity", "rank")), "ethnicity", "left")
     flags = [(F.col("rank") == k).cast("int").alias(f"eth_{k}") for k in range(1, 5)]
     flags = [F.coalesce(f, F.lit(0)).alias(f"eth_{k}") for k, f in zip(range(1, 5), flags)]
@@ -334,25 +349,26 @@ def family_events(t: Tables, anchors: DataFrame) -> DataFrame:
     return chart.unionByName(lab).unionByName(inf).unionByName(urine)
 
 
-def panel_features(events: DataFrame, anchors: DataFrame, steps: int = PANEL_STEPS) -> DataFrame:
+def panel_features(events: DataFrame, anchors: DataFrame, steps: int = PANEL_STEPS,
+                   width_hours: float = BIN_HOURS) -> DataFrame:
     """Joined family panels in long form ``(hadm_id, side, step, feature, value)``.
 
     Each family is binned and made dense separately; per side an admission keeps its first ``steps`` steps
     and only steps present in every family (so an admission missing from one family on a side drops out).
+    Series are cut to ``steps`` bins before gaps are filled, so a very long stay does not lengthen the others.
     """
     split = split_at_anchor(events, anchors, "ts", "starttime")
-    bins = time_bins(split, ["hadm_id", "family", "item", "side"], width_hours=BIN_HOURS)
+    keys = ["hadm_id", "family", "item", "side"]
+    bins = store(time_bins(split, keys, width_hours=width_hours, max_bins=steps), "panel-bins")
     panel = time_step_panel(bins, ["mean", "std", "n", "total"], panel_keys=["family", "side"])
-    families = list(FAMILY_FUNCS)
     first_step = F.when(F.col("side") == "before", F.lit(1)).otherwise(F.lit(0))
-    # Steps kept per (admission, side): present in all families, at most ``steps`` of them.
-    shared = (
-        panel.select("hadm_id", "side", "family", "n_steps").distinct()
-        .groupBy("hadm_id", "side").agg(F.countDistinct("family").alias("__nf"), F.min("n_steps").alias("__t"))
-        .where(F.col("__nf") == len(families))
-        .select("hadm_id", "side", F.least(F.col("__t"), F.lit(steps)).alias("__keep"))
-    )
-    kept = panel.join(shared, ["hadm_id", "side"], "inner").where(F.col("step") - first_step < F.col("__keep"))
+    # Steps of a side that every family has (one row per side), and the admissions that every family has.
+    lengths = bins.groupBy("side", "family").agg(F.max(F.col("step") - first_step + 1).alias("__t"))
+    lengths = lengths.groupBy("side").agg(F.min("__t").alias("__keep"))
+    whole = bins.groupBy("hadm_id", "side").agg(F.countDistinct("family").alias("__nf")).where(
+        F.col("__nf") == len(FAMILY_FUNCS)).select("hadm_id", "side")
+    kept = panel.join(whole, ["hadm_id", "side"], "left_semi").join(F.broadcast(lengths), "side").where(
+        F.col("step") - first_step < F.col("__keep"))
     cells = None
     for fam, funcs in FAMILY_FUNCS.items():
         arr = F.array(*[F.struct(F.lit(f).alias("func"), F.col(f).alias("value")) for f in funcs])
@@ -363,15 +379,16 @@ def panel_features(events: DataFrame, anchors: DataFrame, steps: int = PANEL_STE
 
 
 def consolidated_panel(spark: SparkSession, root: str, out_dir: str | None = None,
-                       tables: Tables | None = None) -> DataFrame:
-    """Final sequence dataset: joined family panels (first 28 steps per side) plus static features.
+                       tables: Tables | None = None, steps: int = PANEL_STEPS, width_hours: float = BIN_HOURS,
+                       ethnicities: DataFrame | None = None) -> DataFrame:
+    """Final sequence dataset: joined family panels (first ``steps`` steps per side) plus static features.
 
     Static features appear with side 'const' and step 0. Written as a table, replacing earlier runs.
     """
     t = tables or Tables(spark, root)
     anchors = renal_replacement_cohort(spark, root, out_dir, tables)
-    panel = panel_features(family_events(t, anchors), anchors)
-    demo = rrt_demographics(anchors, t.admissions, t.patients)
+    panel = panel_features(family_events(t, anchors), anchors, steps, width_hours)
+    demo = rrt_demographics(anchors, t.admissions, t.patients, ethnicities)
     history = earlier_codes(t.diagnoses_icd, t.admissions).join(anchors.select("hadm_id"), "hadm_id", "left_semi")
     consts = static_features(demo, ndc_incidence(t.prescriptions, anchors), history).select(
         "hadm_id", F.lit("const").alias("side"), F.lit(0).alias("step"), "feature", "value"
