@@ -35,14 +35,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
-    """Read a CSV export of one table (splittable, fixed schema, bad fields become null)."""
-    return (
-        spark.read.schema(SCHEMAS[name]).option("header", header).option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
-    )
-
-
 @dataclass(frozen=True)
 class Tables:
     """Lazy accessor for the tables of one data set folder."""
