@@ -9,8 +9,10 @@ darts are needed whatever the length of the text.
 Signatures are cut into bands; texts that agree in a whole band share a bucket. Texts with equal runs are
 reduced to one first, so copies cost nothing here. In each bucket every text is linked to one hub, the member
 that shares most buckets with others (the original of a family of edited copies), and the exact similarity of
-each link is checked. Texts of a bucket that are still apart are then compared with each other in groups of
-bounded size, differently grouped in each of the buckets they share. Classes are connected components.
+each link is checked. Classes are connected components. Texts of a bucket that are still in different classes are
+then compared as well: all of them in a small bucket, and in a large one those that share a run among their
+rarest. Two similar texts differ in a limited share of their runs, so they must share one of the first runs in
+any common order; runs that the hub lacks come first, because the rest is what the whole bucket has in common.
 
 Defined cases: words are compared in lower case without punctuation; a text of fewer than five words is one
 run; documents without a word (null and empty ones too) have no class but their own.
@@ -33,7 +35,7 @@ from cohortlens.sources import store
 RUN_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
-GROUP = 8
+SMALL_BUCKET = 8
 CACHED_WORDS = 500_000
 TOGETHER = 100  # texts whose darts are thrown at once
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -159,6 +161,16 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
 
 
+def first_runs(texts: pd.Series, hubs: pd.Series, least: float) -> pd.Series:
+    """The runs of each text of which a similar text must share one, those that its hub lacks first."""
+    def one(text: bytes, hub: bytes) -> np.ndarray:
+        runs = np.unique(np.frombuffer(text, np.uint32))
+        common = np.isin(runs, np.frombuffer(hub, np.uint32))
+        needed = len(runs) - int(np.ceil(least * len(runs) - 1e-9)) + 1
+        return np.concatenate([runs[~common], runs[common]])[:needed].view(np.int32)
+    return pd.Series([one(x, y) for x, y in zip(texts, hubs)])
+
+
 def _similar_pairs(pairs: DataFrame, content: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     side = lambda name: content.select(F.col("node").alias(f"__{name}"), F.col("regions").alias(f"__regions_{name}"))
@@ -187,21 +199,44 @@ def text_classes(signed: DataFrame, least: float = SIMILAR) -> DataFrame:
     known = joined.select(F.col("node").alias("__node"), "component")
     placed = shared.join(known, F.col("node") == F.col("__node"), "left").select(
         "band", "node", "n", F.coalesce("component", "node").alias("component"))
-    # One member per class and bucket speaks for itself; the others were compared with its hub.
     apart = placed.groupBy(F.col("band").alias("__band")).agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    group = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / GROUP))
-    left = store(placed.join(apart, F.col("band") == F.col("__band")).select("band", group.alias("group"), "node", "component"), "apart")
-    other = left.select(F.col("band").alias("__band"), F.col("group").alias("__group"), F.col("node").alias("b"),
-                        F.col("component").alias("__component"))
-    pairs = left.join(other, (F.col("band") == F.col("__band")) & (F.col("group") == F.col("__group"))
-                      & (F.col("node") < F.col("b")) & (F.col("component") != F.col("__component")))
-    checked = pairs.select(F.col("node").alias("a"), "b").join(
+    left = store(placed.join(apart, F.col("band") == F.col("__band")).select("band", "n", "node", "component"), "apart")
+    small = left.where(F.col("n") <= SMALL_BUCKET)
+    other = small.select(F.col("band").alias("__band"), F.col("node").alias("b"), F.col("component").alias("__component"))
+    pairs = small.join(other, (F.col("band") == F.col("__band")) & (F.col("node") < F.col("b"))
+                       & (F.col("component") != F.col("__component"))).select(F.col("node").alias("a"), "b")
+    large = left.where(F.col("n") > SMALL_BUCKET).join(hubs, F.col("band") == F.col("__band")).where(
+        "node <> hub").select("hub", "node", "component").distinct()
+    checked = pairs.unionByName(_pairs_apart(large, content, least)).join(
         stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").distinct()
     more = store(_similar_pairs(checked, content, least), "more-links")
     return connected_components(links.unionByName(more))
 
 
+def _pairs_apart(members: DataFrame, content: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different classes under one hub that may be similar: they share one of their first runs.
+
+    Classes are paired first and their members after that, so texts of one class never meet each other.
+    """
+    mixed = members.groupBy(F.col("hub").alias("__hub")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    side = lambda name: content.select(F.col("node").alias(f"__{name}"), F.col("regions").alias(f"__regions_{name}"))
+    first = F.pandas_udf(lambda x, y: first_runs(x, y, least), "array<int>")
+    runs = store(
+        members.join(mixed, F.col("hub") == F.col("__hub"), "left_semi")
+        .join(side("node"), F.col("node") == F.col("__node")).join(side("of_hub"), F.col("hub") == F.col("__of_hub"))
+        .select("hub", "node", "component", F.length("__regions_node").alias("size"),
+                F.explode(first("__regions_node", "__regions_of_hub")).alias("run")), "first-runs")
+    shared = runs.groupBy("hub", "run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    classes = store(runs.join(shared, ["hub", "run"], "left_semi").select("hub", "run", "component").distinct(), "run-classes")
+    low = classes.join(classes.withColumnRenamed("component", "other"), ["hub", "run"]).where("component < other")
+    one = runs.join(low, ["hub", "run", "component"]).select("hub", "run", "other", F.col("node").alias("x"), F.col("size").alias("size_x"))
+    both = one.join(runs.withColumnRenamed("component", "other"), ["hub", "run", "other"])
+    alike_size = F.least("size", "size_x") >= (least - 0.01) * F.greatest("size", "size_x")
+    return both.where(alike_size).select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+
+
 def near_duplicate_classes(documents: DataFrame, key: str, least: float = SIMILAR) -> DataFrame:
     """Class of every document: (key, class_id), where ``class_id`` is the smallest key of its class.
 

@@ -81,6 +81,17 @@ def test_near_duplicates(documents, rows):
     assert all(got[i] == i for i in range(3, len(rows) - 1))
 
 
+def test_similar_pair_among_many_texts_with_a_common_part(spark):
+    common, texts = prose(50, 300).split(), []
+    for i in range(40):  # each shares 80% of its words with all others, which makes them less than 0.8 alike
+        texts.append(common + prose(100 + i, 75).split())
+    texts.append(texts[7][:-10])
+    texts.append([*texts[8][:-12], *prose(99, 12).split()])
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = dict(near_duplicates.near_duplicate_classes(documents, "doc_id").collect())
+    assert got == {i: i for i in range(40)} | {40: 7, 41: 8}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(7)
     keys = near_duplicates.mix(np.arange(1, 201, dtype=np.uint64))
