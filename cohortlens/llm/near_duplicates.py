@@ -9,8 +9,9 @@ darts are needed whatever the length of the text.
 Signatures are cut into bands; texts that agree in a whole band share a bucket. Texts with equal runs are
 reduced to one first, so copies cost nothing here. In each bucket every text is linked to one hub, the member
 that shares most buckets with others (the original of a family of edited copies), and the exact similarity of
-each link is checked. Texts of a bucket that are still apart are then compared with each other in groups of
-bounded size, differently grouped in each of the buckets they share. Classes are connected components.
+each link is checked. Classes are connected components. Texts that share a hub's buckets but are still in different
+classes are then compared with each other, every one with every other one. Large groups are cut into blocks, each
+pair of blocks compared in a task of its own, which returns only as many links as it takes to join the classes.
 
 Defined cases: words are compared in lower case without punctuation; a text of fewer than five words is one
 run; documents without a word (null and empty ones too) have no class but their own.
@@ -33,7 +34,7 @@ from cohortlens.sources import store
 RUN_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 25, 5
-GROUP = 8
+BLOCK_BYTES = 2_000_000  # of the texts' regions; a task compares two blocks
 CACHED_WORDS = 500_000
 TOGETHER = 100  # texts whose darts are thrown at once
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -167,6 +168,51 @@ def _similar_pairs(pairs: DataFrame, content: DataFrame, least: float) -> DataFr
     return joined.where(alike("__regions_a", "__regions_b") >= least).select("a", "b")
 
 
+def joining_links(nodes: np.ndarray, classes: np.ndarray, texts: list[bytes], least: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join all classes between which there is a similar pair, one pair per joint."""
+    found = [np.unique(np.frombuffer(text, np.uint32)) for text in texts]
+    by_size = sorted(range(len(found)), key=lambda i: len(found[i]))
+    nodes, own_class = nodes[by_size], np.unique(classes[by_size], return_inverse=True)[1]
+    size = np.fromiter((len(found[i]) for i in by_size), np.int64, len(found))
+    end = np.cumsum(size)
+    first = end - size
+    different, region = np.unique(np.concatenate([found[i] for i in by_size]), return_inverse=True)
+    marked, links = np.zeros(len(different), np.int32), []
+    # Every pair of two classes has a text outside the largest class.
+    for x in np.flatnonzero(own_class != np.bincount(own_class).argmax()).tolist():
+        low = np.searchsorted(size, int(least * size[x]))  # texts of too different a size can't be similar
+        high = np.searchsorted(size, int(size[x] / least) + 1, "right")
+        marked[region[first[x]:end[x]]] = 1
+        both = np.add.reduceat(marked[region[first[low]:end[high - 1]]], first[low:high] - first[low])
+        marked[region[first[x]:end[x]]] = 0
+        for y in (low + np.flatnonzero(both / (size[low:high] + size[x] - both) >= least)).tolist():
+            if own_class[y] != own_class[x]:
+                links.append((int(nodes[x]), int(nodes[y])))
+                own_class[own_class == own_class[y]] = own_class[x]
+    return links
+
+
+def _links_between_classes(members: DataFrame, content: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join the classes under each hub, from (hub, node, component)."""
+    sized = members.join(content.select(F.col("node").alias("__node"), "bytes"), F.col("node") == F.col("__node"))
+    mixed = sized.groupBy(F.col("hub").alias("__hub")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("bytes").alias("bytes")).where("low <> high")
+    blocks = F.greatest(F.lit(2), F.ceil(F.col("bytes") / BLOCK_BYTES)).cast("int")
+    placed = members.join(mixed, F.col("hub") == F.col("__hub")).select(
+        "hub", F.col("node").alias("__node"), "component", blocks.alias("blocks"),
+        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    dealt = placed.select("hub", "__node", "component", "block", F.explode(others).alias("other"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        links = joining_links(group["node"].to_numpy(), group["component"].to_numpy(), group["regions"].tolist(), least)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(content, F.col("node") == F.col("__node")).select(
+        "hub", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "component",
+        "regions").groupBy("hub", "one", "two").applyInPandas(compare, "a bigint, b bigint")
+
+
 def text_classes(signed: DataFrame, least: float = SIMILAR) -> DataFrame:
     """Classes of similar texts: (node, component) for every text that is similar to a different one."""
     texts = signed.where(F.col("node").isNotNull())
@@ -175,7 +221,7 @@ def text_classes(signed: DataFrame, least: float = SIMILAR) -> DataFrame:
     shared = store(members.join(sizes, F.col("band") == F.col("__band")).drop("__band"), "shared-bands")
     popular = store(shared.groupBy(F.col("node").alias("__node")).agg(F.sum("n").alias("popularity")), "popularity")
     content = store(texts.join(popular, F.col("node") == F.col("__node"), "left_semi").groupBy("node").agg(
-        F.first("regions").alias("regions")), "shared-texts")
+        F.first("regions").alias("regions"), F.first(F.octet_length("regions")).alias("bytes")), "shared-texts")
 
     hubs = shared.join(popular, F.col("node") == F.col("__node")).groupBy(F.col("band").alias("__band")).agg(
         F.max(F.struct("popularity", "node"))["node"].alias("hub"))
@@ -185,20 +231,9 @@ def text_classes(signed: DataFrame, least: float = SIMILAR) -> DataFrame:
     joined = store(connected_components(links), "hub-classes")
 
     known = joined.select(F.col("node").alias("__node"), "component")
-    placed = shared.join(known, F.col("node") == F.col("__node"), "left").select(
-        "band", "node", "n", F.coalesce("component", "node").alias("component"))
-    # One member per class and bucket speaks for itself; the others were compared with its hub.
-    apart = placed.groupBy(F.col("band").alias("__band")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    group = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / GROUP))
-    left = store(placed.join(apart, F.col("band") == F.col("__band")).select("band", group.alias("group"), "node", "component"), "apart")
-    other = left.select(F.col("band").alias("__band"), F.col("group").alias("__group"), F.col("node").alias("b"),
-                        F.col("component").alias("__component"))
-    pairs = left.join(other, (F.col("band") == F.col("__band")) & (F.col("group") == F.col("__group"))
-                      & (F.col("node") < F.col("b")) & (F.col("component") != F.col("__component")))
-    checked = pairs.select(F.col("node").alias("a"), "b").join(
-        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti").distinct()
-    more = store(_similar_pairs(checked, content, least), "more-links")
+    members = store(stars.join(known, F.col("a") == F.col("__node"), "left").select(
+        F.col("b").alias("hub"), F.col("a").alias("node"), F.coalesce("component", "a").alias("component")), "hub-members")
+    more = store(_links_between_classes(members, content, least), "more-links")
     return connected_components(links.unionByName(more))
 
 

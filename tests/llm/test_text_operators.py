@@ -92,6 +92,35 @@ def test_similar_pair_among_many_texts_with_a_common_part(spark):
     assert got == {i: i for i in range(40)} | {40: 7, 41: 8}
 
 
+def test_every_similar_pair_of_a_large_bucket_is_linked(spark):
+    # Thirty regions shared by all, twenty by each pair: only the texts of a pair are similar, and none to the hub.
+    rng = np.random.default_rng(5)
+    common, rows = rng.integers(0, 2**32, 30), [(0, [1, 2], list(range(30)))]
+    for pair in range(300):
+        own = rng.integers(0, 2**32, 20)
+        rows += [(2 * pair + side + 1, [1], [*common, *own, *rng.integers(0, 2**32, 2)]) for side in (0, 1)]
+    rows.append((10_000, [2], [7, 8, 9]))
+    signed = spark.createDataFrame([(n, b, bytearray(np.array(r, np.uint32).tobytes())) for n, b, r in rows], near_duplicates.SIGNED)
+    got = {r["node"]: r["component"] for r in near_duplicates.text_classes(signed).collect()}
+    assert got == {n: n - (n + 1) % 2 for n in range(1, 601)}
+
+
+def test_joining_links_match_all_pairs():
+    rng = np.random.default_rng(6)
+    texts = [np.flatnonzero(rng.random(40) < 0.85).astype(np.uint32) for _ in range(150)]
+    root = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            both = len(np.intersect1d(texts[a], texts[b]))
+            if both >= 0.85 * (len(texts[a]) + len(texts[b]) - both):
+                root = [root[b] if r == root[a] else r for r in root]
+    classes = list(range(150))
+    links = near_duplicates.joining_links(np.arange(150), np.arange(150), [t.tobytes() for t in texts], 0.85)
+    for a, b in links:
+        classes = [classes[b] if c == classes[a] else c for c in classes]
+    assert len(links) == 150 - len(set(root)) and len(set(zip(root, classes))) == len(set(root)) == len(set(classes))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(7)
     keys = near_duplicates.mix(np.arange(1, 201, dtype=np.uint64))
