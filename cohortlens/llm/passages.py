@@ -5,7 +5,8 @@ smallest hash among its short pieces, which depends on nothing but its content.
 same smallest piece travel as one string, and strings whose piece occurs once in the corpus stay at home. Equal
 strings are reduced to the earliest. What is left meets in buckets of bounded size, where the strings of each
 bucket are divided into shards whose Burrows-Wheeler transforms are merged (:mod:`cohortlens.llm.suffix_merge`) to
-find the repeated windows.
+find the repeated windows. A piece with more strings than a bucket should hold (a common passage with many different
+surroundings) has its windows dealt out one by one by their own hash instead.
 
 "Earlier" means a smaller document id (null first), then an earlier start. Texts are UTF-8 bytes; a null text is
 empty; matches never cross documents. Equal texts with one id count as copies of each other.
@@ -29,6 +30,8 @@ WINDOW = 100
 PIECE, LONG_PIECE = 32, 88
 KNOWN = 92  # characters by which the sorted shards are first interleaved
 SHARD_BYTES, BUCKET_BYTES = 150_000, 300_000
+HOT_BYTES = 600_000  # of the strings of one piece
+RANGES = "array<struct<start:int,end:int>>"
 TOGETHER = 200  # texts cut up at once
 
 
@@ -109,6 +112,38 @@ def _find_repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": bucket["key"], "string_id": bucket["string_id"], "ranges": [_ranges(f) for f in found]})
 
 
+def _window_hashes(strings: pd.Series) -> pd.Series:
+    """A 64-bit hash of every window of each string."""
+    def one(data: bytes) -> np.ndarray:
+        count = len(data) - WINDOW + 1
+        words, found = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)), np.zeros(count, np.uint64)
+        for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            found = mix((found ^ words[at:at + count]) + STEP)
+        return found.view(np.int64)
+    return pd.Series([one(data) for data in strings])
+
+
+def _window_ranges(starts: pd.Series) -> pd.Series:
+    return pd.Series([_ranges(np.sort(own)) for own in starts])
+
+
+def repeats_by_window(strings: DataFrame) -> DataFrame:
+    """Repeated windows of distinct strings (key, string_id, doc, node, start, string), each window dealt out by itself."""
+    hashes = F.pandas_udf(_window_hashes, "array<bigint>")
+    windows = store(strings.select("key", "string_id", "doc", "node", "start", hashes("string").alias("hashes")).select(
+        "key", "string_id", "doc", "node", "start", F.posexplode("hashes").alias("at", "window")), "passage-windows")
+    place = F.struct("doc", "node", "start", "at")
+    earliest = windows.groupBy(F.col("key").alias("__key"), F.col("window").alias("__window")).agg(
+        F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = windows.join(earliest, (F.col("key") == F.col("__key")) & (F.col("window") == F.col("__window"))).where(
+        ~place.eqNullSafe(F.col("earliest")))
+    ranges = F.pandas_udf(_window_ranges, RANGES)
+    found = store(again.groupBy("key", "string_id").agg(F.collect_list("at").alias("at")).select(
+        "key", "string_id", ranges("at").alias("ranges")), "passage-window-repeats")
+    discard(windows)
+    return found
+
+
 def _packed(start, end):
     """A byte range as one number that sorts by start, which is cheaper to hand to Python than a struct."""
     return F.shiftleft(start.cast("long"), 32) + end
@@ -153,13 +188,16 @@ def covered_ranges(documents: DataFrame) -> DataFrame:
     place = F.struct("doc", "node", "start")
     distinct = strings.groupBy("key", "string_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("string").alias("string"))
     distinct = store(distinct, "passage-distinct-strings")
-    several = distinct.groupBy(F.col("key").alias("__key")).count().where("count > 1").select("__key")
-    compared = distinct.join(several, F.col("key") == F.col("__key"), "left_semi")
+    several = store(distinct.groupBy(F.col("key").alias("__key")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("string")).alias("bytes")).where("n > 1"), "passage-pieces")
+    of_pieces = lambda pieces: distinct.join(pieces, F.col("key") == F.col("__key"), "left_semi").select(
+        "key", "string_id", "first.*", "string")
+    hot = repeats_by_window(of_pieces(several.where(F.col("bytes") > HOT_BYTES)))
     whole = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), F.lit(1 + whole // BUCKET_BYTES))
-    partly = compared.select("key", "string_id", "first.*", "string", bucket.alias("bucket")).groupBy("bucket").applyInPandas(
-        _find_repeats, "key bigint, string_id bigint, ranges array<struct<start:int,end:int>>")
-    partly = store(partly, "passage-repeats").withColumnsRenamed({"key": "__key", "string_id": "__string_id"})
+    partly = of_pieces(several.where(F.col("bytes") <= HOT_BYTES)).withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
+        _find_repeats, f"key bigint, string_id bigint, ranges {RANGES}")
+    partly = store(partly, "passage-repeats").unionByName(hot).withColumnsRenamed({"key": "__key", "string_id": "__string_id"})
 
     known = distinct.select("key", "string_id", "first", "n").join(
         partly, (F.col("key") == F.col("__key")) & (F.col("string_id") == F.col("__string_id")), "left").where(

@@ -74,10 +74,11 @@ def common_prefix_groups(shards: list[Shard], depth: int) -> tuple[np.ndarray, n
     Suffixes are in one group if their first ``depth`` characters agree. The interleave starts from the heads of
     the shards, which are sorted already, and is refined from there.
     """
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.start) for s in shards])
+    number = np.arange(len(shards), dtype=np.min_scalar_type(len(shards)))  # small numbers sort faster
+    source = np.repeat(number, [len(s.start) for s in shards])
     before = np.concatenate([s.before for s in shards])
     head = np.concatenate([s.head for s in shards])
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint8), [s.strings for s in shards])
+    ends = np.repeat(number, [s.strings for s in shards])
     known = head.dtype.itemsize
     order = np.argsort(head, kind="stable")
     mixed, ordered = source[order], head[order]
