@@ -28,12 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate class, and one row of it."""
-    classes = near_duplicates.near_duplicate_classes(docs, "doc_id")
-    kept = classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("__id")).count()
-    once = docs.join(kept.where("count = 1"), F.col("doc_id") == F.col("__id"), "left_semi")
-    repeated = docs.join(kept.where("count > 1"), F.col("doc_id") == F.col("__id"), "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of every near-duplicate class, and one row of it.
+
+    Documents are told apart by id and text, so different texts under one id, or without an id, are all judged.
+    One without an id is kept only if no other of its class has one.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn("__own", own)
+    classes = near_duplicates.near_duplicate_classes(named, "__own")
+    kept = classes.where(F.col("__own") == F.col("class_id")).groupBy(F.col("__own").alias("__kept")).count()
+    once = named.join(kept.where("count = 1"), F.col("__own") == F.col("__kept"), "left_semi")
+    repeated = named.join(kept.where("count > 1"), F.col("__own") == F.col("__kept"), "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["__own"])).drop("__own")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
