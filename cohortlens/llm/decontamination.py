@@ -16,6 +16,7 @@ fewer than ``LEAST`` words match nothing.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,10 +86,10 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]]):
         self.number: dict[str, int] = {}
         self.items = {i: [self.number.setdefault(w, len(self.number) + 1) for w in tokens(text)] for i, text in items}
-        hashes = {i: rolling(np.array(ids, np.uint64), LEAST) for i, ids in self.items.items()}
+        self.hashes = {i: rolling(np.array(ids, np.uint64), LEAST).tolist() for i, ids in self.items.items()}
         self.owners: dict[int, set[int]] = {}
-        for item, own in hashes.items():
-            for h in own.tolist():
+        for item, own in self.hashes.items():
+            for h in own:
                 self.owners.setdefault(h, set()).add(item)
         self.seeds = np.array(sorted(self.owners), np.uint64)
 
@@ -108,11 +109,16 @@ class Benchmark:
         for item, places in sorted(found.items()):
             words = self.items[item]
             seeds = {int(hashes[at]) for at in places}
-            if len(seeds) * LEAST < covered * len(words):  # each seed covers at most LEAST words
+            most = reach = 0  # words of the item that lie in any seed of the text
+            for p, h in enumerate(self.hashes[item]):
+                if h in seeds:
+                    most, reach = most + p + LEAST - max(p, reach), p + LEAST
+            if most < covered * len(words):
                 continue
             breaks = np.flatnonzero(np.diff(places) > 1) + 1
-            runs = {tuple(ids[own[0]:own[-1] + LEAST].tolist()) for own in np.split(np.array(places), breaks)}
-            tiles = tile(words, [list(run) for run in sorted(runs)])
+            runs = Counter(tuple(ids[own[0]:own[-1] + LEAST].tolist()) for own in np.split(np.array(places), breaks))
+            usable = len(words) // LEAST  # no item has room for more tiles
+            tiles = tile(words, [list(run) for run, n in sorted(runs.items()) for _ in range(min(n, usable))])
             if sum(tiles) >= covered * len(words):
                 result.append({"item_id": item, "covered": sum(tiles), "words": len(words), "tiles": len(tiles)})
         return result
