@@ -75,7 +75,7 @@ def measure(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
 def common_words(documents: DataFrame, share: float = COMMON_SHARE) -> list[str]:
     """Words that make up at least ``share`` of the words of some language, at most 1/share of them per language."""
     words = documents.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    counts = store(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "word-counts")
+    counts = store(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     whole = counts.groupBy(F.col("lang").alias("__lang")).agg(F.sum("n").alias("__all"))
     often = counts.join(whole, F.col("lang").eqNullSafe(F.col("__lang"))).where(F.col("n") >= share * F.col("__all"))
     return sorted(r["word"] for r in often.select("word").distinct().collect())
