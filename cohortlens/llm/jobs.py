@@ -7,7 +7,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontamination, language, mixing, near_duplicates, passages, personal_data, quality, slots, url_reputation
+from cohortlens.llm import (
+    decontamination, filter_audit, language, lexical_search, mixing, near_duplicates, passages, personal_data, quality, slots,
+    subwords, url_reputation,
+)
 from cohortlens.llm.text import utf8_bytes, word_count
 from cohortlens.session import shared_dir
 from cohortlens.sources import read_table, store
@@ -99,3 +102,31 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages of 100 bytes that occurred earlier are removed."""
     return passages.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), "doc_id")
+
+
+FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "markup", "E": "copy"}
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per source and filter order, and how many good and toxic documents among it."""
+    documents = read_table(spark, root, "documents").select(
+        "doc_id", "source", "text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text_hash"))
+    marked = store(filter_audit.text_failures(documents).drop("text"), "filter-failures")
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.mark_copies(marked, "doc_id", "text_hash").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(rows, "source", FILTERS, {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def document_subwords(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's subword ids, and the digest of the text they give back."""
+    model = subwords.read_model()
+    encoded = read_table(spark, root, "documents").select("doc_id", subwords.encode(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(subwords.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
