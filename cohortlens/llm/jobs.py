@@ -121,10 +121,10 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
 def document_subwords(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's subword ids, and the digest of the text they give back."""
     model = subwords.read_model()
-    encoded = read_table(spark, root, "documents").select("doc_id", subwords.encode(F.col("text"), model).alias("ids"))
+    encoded = read_table(spark, root, "documents").select("doc_id", subwords.encode(F.col("text"), model).alias("e"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(subwords.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+        "doc_id", F.size("e.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("e.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("e.text", 256).alias("decoded_sha256"))
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

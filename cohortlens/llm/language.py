@@ -5,8 +5,8 @@ ways to cut it into pieces, which a forward pass computes in one sweep; a text's
 The piece probabilities are fitted by expectation-maximisation on word counts of labelled documents.
 
 Words are runs of letters in lower case. They are independent, so a task scores each distinct word once and reuses the result for every document it
-holds. Runs longer than ``CHUNK`` characters are scored in pieces of that length, which bounds the work per
-character. Characters outside the vocabulary cost the same in every language.
+holds. Runs of any length are summed over all their cuts. Characters outside the vocabulary cost the same in every
+language.
 
 Defined cases: a text that is null or has no letter gets ``und`` and score 0, as does every text when nothing
 was learned; languages that fit equally well are decided by name.
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 VOCABULARY = "piece_bpe_32k.model"
-CHUNK = 32
+CHUNK = 32  # longer runs are cut for fitting, and rescaled while they are scored
 RARE = 1e-7  # probability of a single character that no piece covers, and the least of any piece
 START = "▁"  # marks the beginning of a word in the vocabulary
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # also finds signs like ² and ½, which are no letters
 CACHED_WORDS = 300_000
 TOGETHER = 20_000  # new words scored at once
 
@@ -111,6 +111,26 @@ def forward(edges: tuple[np.ndarray, ...], chance: np.ndarray, words: int) -> np
     return total
 
 
+def log_forward(table: PieceTable, word: str, chance: np.ndarray) -> np.ndarray:
+    """Log-probability of one long run per language, summed over all cuts.
+
+    The prefix sums that a later piece can still start from are rescaled again and again, so they never underflow.
+    """
+    _, start, end, piece = table.edges([word])
+    reach = int((end - start).max())
+    order = np.argsort(end, kind="stable")
+    cuts = np.searchsorted(end[order], np.arange(1, len(word) + 2))
+    total, log = np.zeros((len(word) + 1, chance.shape[1])), np.zeros(chance.shape[1])
+    total[0] = 1
+    for at in range(1, len(word) + 1):
+        own = order[cuts[at - 1]:cuts[at]]
+        total[at] = (total[start[own]] * chance[piece[own]]).sum(axis=0)
+        if at % CHUNK == 0 or at == len(word):
+            log += np.log(total[at])
+            total[max(0, at - reach):at + 1] /= total[at].copy()
+    return log
+
+
 def _backward(edges: tuple[np.ndarray, ...], chance: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Probability of every suffix of every word, for one language: [word, start]."""
     word, start, end, piece = edges
@@ -127,11 +147,14 @@ def _backward(edges: tuple[np.ndarray, ...], chance: np.ndarray, length: np.ndar
 
 def words_of(text: str | None) -> list[str]:
     """The runs of letters of a text in lower case."""
-    return LETTERS.findall(text.lower()) if text else []
+    runs = LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 def chunks(word: str) -> list[str]:
-    """A word as the model sees it: marked at its start, and cut where it is very long."""
+    """A word as the models are fitted on it: marked at its start, and cut where it is very long."""
     marked = START + word
     return [marked[i:i + CHUNK] for i in range(0, len(marked), CHUNK)]
 
@@ -195,15 +218,14 @@ class Scorer:
         if len(self.row) > CACHED_WORDS:
             self.row, self.score = {}, self.score[:0]
         new = sorted((w for w in words if w not in self.row), key=len)
+        short = sum(len(w) < CHUNK for w in new)
         scores = [self.score]
-        for first in range(0, len(new), TOGETHER):
-            block = new[first:first + TOGETHER]
-            parts = [chunks(w) for w in block]
-            texts = [p for own in parts for p in own]
+        for first in range(0, short, TOGETHER):
+            texts = [START + w for w in new[first:min(short, first + TOGETHER)]]
             length = np.fromiter(map(len, texts), np.int64, len(texts))
             ahead = forward(self.table.edges(texts), self.chance, len(texts))
-            part = np.log(ahead[np.arange(len(texts)), length])
-            scores.append(np.add.reduceat(part, np.cumsum([0, *map(len, parts[:-1])])))
+            scores.append(np.log(ahead[np.arange(len(texts)), length]))
+        scores += [log_forward(self.table, START + w, self.chance)[None] for w in new[short:]]
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
         self.score = np.concatenate(scores)
 

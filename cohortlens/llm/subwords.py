@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-HELD_CHARS = 16_000_000  # a task starts its table anew beyond this many characters
+HELD_BYTES = 100_000_000  # a task starts its table of words anew beyond about this size
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -42,39 +42,45 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class WordTable(dict):
-    """Ids of marked words (as 32-bit numbers in a row), each segmented when it is first asked for."""
+    """Ids (as 32-bit numbers in a row) and decoded text of marked words, each made when it is first asked for."""
 
     def __init__(self, model):
         super().__init__()
-        self.model, self.chars = model, 0
-        self.marker = np.array([model.piece_to_id(SPACE)], dtype=np.int32).tobytes()
+        self.model, self.held = model, 0
+        self.marker = model.piece_to_id(SPACE)
 
-    def __missing__(self, word: str) -> bytes:
-        # The model puts a marker before every text itself, but none before an empty one.
-        ids = np.array(self.model.encode(word[1:]), dtype=np.int32).tobytes() if len(word) > 1 else self.marker
-        self[word] = ids
-        self.chars += len(word)
-        return ids
+    def __missing__(self, word: str) -> tuple[bytes, str]:
+        # The model puts a marker before every text itself, but none before an empty one. Decoding drops the first marker.
+        ids = self.model.encode(word[1:]) if len(word) > 1 else [self.marker]
+        self[word] = np.array(ids, dtype=np.int32).tobytes(), self.model.decode([self.marker, *ids])
+        self.held += 300 + 8 * len(word)
+        return self[word]
 
-    def ids(self, text: str) -> np.ndarray:
-        words = MARKED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
+    def segment(self, text: str | None) -> tuple[np.ndarray, str]:
+        """The ids of a text and the text that they give back."""
+        if self.held > HELD_BYTES:
+            self.clear()
+            self.held = 0
+        found = [self[word] for word in MARKED_WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
+        return np.frombuffer(b"".join([ids for ids, _ in found]), dtype=np.int32), "".join([own for _, own in found])[1:]
 
 
 def encode(text: Column, model: bytes) -> Column:
-    """The ids of every text, without marks for its begin and end. A null or empty text has none."""
+    """Struct of ``ids`` (array of int) and ``text``, which the ids decode to.
 
-    @F.pandas_udf("array<int>")
-    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Ids don't mark the begin and end of a text. A null or empty text has none and gives an empty text.
+    """
+
+    @F.pandas_udf("ids array<int>, text string")
+    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from sentencepiece import SentencePieceProcessor
 
         table = WordTable(SentencePieceProcessor(model_proto=model))
         for texts in batches:
-            if table.chars > HELD_CHARS:
-                table = WordTable(table.model)
-            yield pd.Series([table.ids(text) for text in texts], dtype=object)
+            ids, decoded = zip(*map(table.segment, texts)) if len(texts) else ((), ())
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(decoded, dtype=object)})
 
-    return segment(F.coalesce(text, F.lit("")))
+    return segment(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:

@@ -22,17 +22,19 @@ def library():
 def test_same_as_whole_texts(spark, library):
     model = subwords.read_model()
     rows = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string").repartition(2)
-    encoded = rows.select("id", subwords.encode(F.col("text"), model).alias("ids"))
-    got = {r.id: (r.ids, r.text) for r in encoded.select("id", "ids", subwords.decode(F.col("ids"), model).alias("text")).collect()}
+    encoded = rows.select("id", subwords.encode(F.col("text"), model).alias("e"))
+    again = subwords.decode(F.col("e.ids"), model).alias("again")
+    got = {r.id: (r.ids, r.text, r.again) for r in encoded.select("id", "e.*", again).collect()}
     for at, text in enumerate(TEXTS):
         ids = library.encode(text or "")
-        assert got[at] == (ids, library.decode(ids))
+        assert got[at] == (ids, library.decode(ids), library.decode(ids))
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" ▁\nthea.'0"), st.characters(exclude_categories=["Cs"]))))
 def test_words_are_segmented_as_in_the_text(library, text):
-    assert subwords.WordTable(library).ids(text).tolist() == library.encode(text)
+    ids, decoded = subwords.WordTable(library).segment(text)
+    assert ids.tolist() == library.encode(text) and decoded == library.decode(ids.tolist())
 
 
 def test_no_rows(spark):
