@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 MARKED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-HELD_BYTES = 100_000_000  # a task starts its table of words anew beyond about this size
+HELD_WORDS = 300_000  # a task starts its table anew beyond this many words
+CHARS_TOGETHER = 2_000_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -41,28 +43,36 @@ def read_model(path: str | None = None) -> bytes:
     return content
 
 
-class WordTable(dict):
-    """Ids (as 32-bit numbers in a row) and decoded text of marked words, each made when it is first asked for."""
+def marked_words(text: str) -> list[str]:
+    """The text in pieces that begin with their markers; the model puts one more marker before every text."""
+    return MARKED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+class WordTable:
+    """Marked words with their ids (as 32-bit numbers in a row) and the text that these decode to."""
 
     def __init__(self, model):
-        super().__init__()
-        self.model, self.held = model, 0
-        self.marker = model.piece_to_id(SPACE)
-
-    def __missing__(self, word: str) -> tuple[bytes, str]:
-        # The model puts a marker before every text itself, but none before an empty one. Decoding drops the first marker.
-        ids = self.model.encode(word[1:]) if len(word) > 1 else [self.marker]
-        self[word] = np.array(ids, dtype=np.int32).tobytes(), self.model.decode([self.marker, *ids])
-        self.held += 300 + 8 * len(word)
-        return self[word]
-
-    def segment(self, text: str | None) -> tuple[np.ndarray, str]:
-        """The ids of a text and the text that they give back."""
-        if self.held > HELD_BYTES:
-            self.clear()
-            self.held = 0
-        found = [self[word] for word in MARKED_WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
-        return np.frombuffer(b"".join([ids for ids, _ in found]), dtype=np.int32), "".join([own for _, own in found])[1:]
+        self.model, self.marker = model, model.piece_to_id(SPACE)
+        self.ids: dict[str, bytes] = {}
+        self.texts: dict[str, str] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Segment the words that are new. A table that holds too many is emptied first."""
+        if len(self.ids) > HELD_WORDS:
+            self.ids, self.texts = {}, {}
+        new = [word for word in words if word not in self.ids]
+        # The model adds the first marker itself, but not to an empty text.
+        found = [own or [self.marker] for own in self.model.encode([word[1:] for word in new], num_threads=1)]
+        self.ids.update(zip(new, (array("i", own).tobytes() for own in found)))
+        # Decoding drops the first marker of a text.
+        self.texts.update(zip(new, self.model.decode([[self.marker, *own] for own in found], num_threads=1)))
+
+    def segment(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        """The ids of every text, and the texts that they give back."""
+        split = [marked_words(text) for text in texts]
+        self.learn(set().union(*split))
+        return ([np.frombuffer(b"".join(map(self.ids.__getitem__, own)), dtype=np.int32) for own in split],
+                ["".join(map(self.texts.__getitem__, own))[1:] for own in split])
 
 
 def encode(text: Column, model: bytes) -> Column:
@@ -77,10 +87,12 @@ def encode(text: Column, model: bytes) -> Column:
 
         table = WordTable(SentencePieceProcessor(model_proto=model))
         for texts in batches:
-            ids, decoded = zip(*map(table.segment, texts)) if len(texts) else ((), ())
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(decoded, dtype=object)})
+            # Results are handed on in steps, so long texts never pile up.
+            for _, some in texts.groupby(texts.str.len().cumsum() // CHARS_TOGETHER):
+                ids, decoded = table.segment(some.tolist())
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(decoded, dtype=object)})
 
-    return segment(text)
+    return segment(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, model: bytes) -> Column:

@@ -33,7 +33,7 @@ def test_same_as_whole_texts(spark, library):
 @settings(max_examples=500, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" ▁\nthea.'0"), st.characters(exclude_categories=["Cs"]))))
 def test_words_are_segmented_as_in_the_text(library, text):
-    ids, decoded = subwords.WordTable(library).segment(text)
+    [ids], [decoded] = subwords.WordTable(library).segment([text])
     assert ids.tolist() == library.encode(text) and decoded == library.decode(ids.tolist())
 
 
