@@ -1,12 +1,13 @@
-"""Exact nearest neighbours between two sets of admission vectors, computed block against block.
+"""Exact nearest neighbours between two sets of admission vectors, without looking at pairs that can't matter.
 
-Exact k-nearest-neighbour search has to look at every (query, candidate) distance, but it never has to
-ship or keep all pairs. Queries and candidates are hashed into blocks of bounded size; every pair of
-(query block, candidate block) meets in one cogrouped task, which computes the block's distances with
-numpy and emits only each query's ``k`` best candidates from that block. A final window keeps the ``k``
-best over all candidate blocks. Memory per task is bounded by the block size whatever the data size, the
-shuffle carries ``k`` rows per query and candidate block instead of all pairs, and a hot key cannot form
-a large group because block membership is a hash of the admission id.
+Candidates are grouped around pivots, and every group is summed up by the range of each feature in it. From the ranges
+follow the least and the greatest distance between a query and any member of a group. So a query knows how far its ``k``
+best candidates lie at most, and is sent only to the groups that reach nearer. On clustered data that leaves out most pairs;
+where nothing can be ruled out, all pairs are compared.
+
+Inside a group, queries and candidates are hashed into blocks of bounded size. Each pair of blocks meets in one cogrouped
+task, which computes its distances with numpy and emits only every query's ``k`` best candidates. A final window keeps the
+``k`` best over all groups. Memory per task is bounded by the block size whatever the data size.
 
 Vectors are ``array<double>`` columns of one common length; a missing entry is NaN.
 """
@@ -16,16 +17,24 @@ from __future__ import annotations
 import math
 import sys
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.sources import store
+
 # The kernels run in Python workers; ship this module's code with them so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 2048
+GROUP_ROWS = 512  # candidates in a group on average
+GROUP_CELLS = 2_000_000  # ranges (groups x features) that the driver holds at most
+SLACK = 1 + 1e-9  # bounds are widened by this much against rounding
 
 
 def _n_blocks(df: DataFrame, block_rows: int) -> int:
@@ -63,6 +72,114 @@ def block_pairs(queries: DataFrame, candidates: DataFrame, kernel, schema: str,
     return q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(run, schema)
 
 
+@dataclass
+class Groups:
+    """Ranges of the observed values per group and feature, and how many members observe it: groups x features."""
+
+    low: np.ndarray
+    high: np.ndarray
+    observed: np.ndarray
+    size: np.ndarray
+
+
+def _with_groups(candidates: DataFrame, group_rows: int) -> tuple[DataFrame, Groups]:
+    """Candidates with the ``group`` of their nearest pivot, and the groups' ranges.
+
+    Pivots are candidates chosen by the hash of their id. Distances to them are means over shared features.
+    """
+    n, width = candidates.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vec")), F.lit(0))).first()
+    count = max(1, min(math.ceil(n / group_rows), GROUP_CELLS // max(width, 1)))
+    pivots = np.array([r["vec"] for r in candidates.orderBy(F.xxhash64("id"), "id").limit(count).select("vec").collect()])
+
+    @F.pandas_udf("int")
+    def nearest_pivot(vec: pd.Series) -> pd.Series:
+        found = []
+        for x in vec:
+            gap = (pivots - np.asarray(x, dtype=float)) ** 2
+            shared = np.maximum((~np.isnan(gap)).sum(axis=1), 1e-9)
+            found.append(int(np.argmin(np.where(shared < 1, np.inf, np.nansum(gap, axis=1) / shared))))
+        return pd.Series(found, dtype="int32")
+
+    grouped = store(candidates.withColumn("group", nearest_pivot("vec")), "neighbour-groups")
+    ranges = grouped.select("group", F.posexplode("vec").alias("f", "v")).where(~F.isnan("v")).groupBy("group", "f").agg(
+        F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("n")).toPandas()
+    size = grouped.groupBy("group").count().toPandas()
+    groups = Groups(*(np.full((count, width), v) for v in (np.nan, np.nan, 0.0)), np.zeros(count))
+    at = ranges["group"].to_numpy(int), ranges["f"].to_numpy(int)
+    groups.low[at], groups.high[at], groups.observed[at] = ranges["low"], ranges["high"], ranges["n"]
+    groups.size[size["group"].to_numpy(int)] = size["count"]
+    return grouped, groups
+
+
+def _reach(most: np.ndarray, members: np.ndarray, k: int) -> float:
+    """A distance within which at least ``k`` candidates and the query itself lie, from each group's greatest distance."""
+    order = np.argsort(most)
+    enough = np.searchsorted(np.cumsum(members[order]), k + 1)
+    return most[order[enough]] if enough < len(order) else np.inf
+
+
+def _euclidean_groups(x: np.ndarray, groups: Groups, k: int) -> np.ndarray:
+    """Groups that may hold one of the ``k`` nearest candidates of a complete vector."""
+    least = np.sum(np.maximum(np.maximum(groups.low - x, x - groups.high), 0) ** 2, axis=1)
+    most = np.sum(np.maximum(np.abs(x - groups.low), np.abs(x - groups.high)) ** 2, axis=1)
+    whole = (groups.observed == groups.size[:, None]).all(axis=1) & (groups.size > 0)
+    reach = _reach(np.where(whole, most, np.inf), np.where(whole, groups.size, 0), k)
+    return (groups.size > 0) & ~(least > reach * SLACK)
+
+
+def _masked_groups(x: np.ndarray, groups: Groups, k: int) -> np.ndarray:
+    """Groups that may hold one of the ``k`` nearest donors of any missing entry, by the mean over shared features.
+
+    Features that all members observe are shared with each of them; at most those that any member observes are. So the
+    mean is at least the sum over the first divided by the number of the second.
+    """
+    here = ~np.isnan(x)
+    some = here & (groups.observed > 0)
+    every = here & (groups.observed == groups.size[:, None]) & some
+    gap = np.where(every, np.maximum(np.maximum(groups.low - x, x - groups.high), 0) ** 2, 0.0)
+    least = gap.sum(axis=1) / np.maximum(some.sum(axis=1), 1)
+    far = np.where(some, np.maximum(np.abs(x - groups.low), np.abs(x - groups.high)) ** 2, 0.0).max(axis=1)
+    sure = every.any(axis=1)
+    wanted = np.zeros(len(least), dtype=bool)
+    for f in np.flatnonzero(~here):
+        donors = groups.observed[:, f]
+        reach = _reach(np.where(sure, far, np.inf), np.where(sure, donors, 0), k)
+        wanted |= (donors > 0) & (least <= reach * SLACK)
+    return wanted & some.any(axis=1)
+
+
+def near_pairs(queries: DataFrame, candidates: DataFrame, wanted: Callable[[np.ndarray, Groups, int], np.ndarray], k: int,
+               kernel, schema: str, block_rows: int = BLOCK_ROWS, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Run ``kernel`` on every query block and candidate block of the groups that ``wanted`` sends each query to."""
+    grouped, groups = _with_groups(candidates, group_rows)
+
+    @F.pandas_udf("array<int>")
+    def targets(vec: pd.Series) -> pd.Series:
+        if not groups.size.any():
+            return pd.Series([[]] * len(vec), dtype=object)
+        return pd.Series([np.flatnonzero(wanted(np.asarray(x, dtype=float), groups, k)) for x in vec], dtype=object)
+
+    sent = store(queries.select("id", "vec", F.explode(targets("vec")).alias("group")), "neighbour-queries")
+    blocks = lambda n: F.ceil(n / block_rows).cast("int")
+    # One row per group.
+    counts = sent.groupBy("group").agg(blocks(F.count(F.lit(1))).alias("nq")).join(
+        grouped.groupBy("group").agg(blocks(F.count(F.lit(1))).alias("nc")), "group")
+    q = sent.join(F.broadcast(counts), "group").select(
+        "id", "vec", "group", F.pmod(F.xxhash64("id", F.lit(17)), "nq").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("nc") - 1)).alias("cb"))
+    c = grouped.join(F.broadcast(counts), "group").select(
+        F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), "group", F.pmod(F.xxhash64("id", F.lit(18)), "nc").alias("cb"),
+        F.explode(F.sequence(F.lit(0), F.col("nq") - 1)).alias("qb"))
+
+    def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
+        if len(qpdf) == 0 or len(cpdf) == 0:
+            return pd.DataFrame({f.split()[0]: [] for f in schema.split(",")})
+        return kernel(qpdf, cpdf.rename(columns={"c_id": "id", "c_vec": "vec"}))
+
+    keys = ["group", "qb", "cb"]
+    return q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(run, schema)
+
+
 def _matrix(pdf: pd.DataFrame) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in pdf["vec"]]) if len(pdf) else np.zeros((0, 0))
 
@@ -90,10 +207,11 @@ def euclidean_kernel(k: int):
     return kernel
 
 
-def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS,
+            group_rows: int = GROUP_ROWS) -> DataFrame:
     """``(id, rank, neighbor, distance)``: the ``k`` nearest candidates of every query, ranks 1..k."""
-    part = block_pairs(queries, candidates, euclidean_kernel(k), "id long, neighbor long, distance double",
-                       block_rows)
+    part = near_pairs(queries, candidates, _euclidean_groups, k, euclidean_kernel(k),
+                      "id long, neighbor long, distance double", block_rows, group_rows)
     w = Window.partitionBy("id").orderBy("distance", "neighbor")
     return part.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "id", F.col("rank").cast("int").alias("rank"), "neighbor", "distance"
@@ -144,15 +262,16 @@ def masked_kernel(k: int):
     return kernel
 
 
-def knn_fill(vectors: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def knn_fill(vectors: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``(id, feature, value)`` fills for the missing entries of ``(id, vec)`` rows.
 
     Value = inverse-distance weighted mean of the ``k`` nearest donors observing the entry; when a chosen
     donor is at distance 0, the mean of the zero-distance donors. Entries without donors get no row.
     """
+    vectors = store(vectors, "incomplete-vectors")
     queries = vectors.where(F.exists("vec", lambda x: F.isnan(x)))
-    part = block_pairs(queries, vectors, masked_kernel(k),
-                       "id long, feature int, neighbor long, d double, value double", block_rows)
+    part = near_pairs(queries, vectors, _masked_groups, k, masked_kernel(k),
+                      "id long, feature int, neighbor long, d double, value double", block_rows, group_rows)
     w = Window.partitionBy("id", "feature").orderBy("d", "neighbor")
     best = part.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= k)
     zero = F.col("d") == 0

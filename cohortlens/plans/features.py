@@ -25,7 +25,7 @@ from cohortlens.operators.cumulative import running_totals_by_entity
 from cohortlens.operators.neighbors import knn_fill, nearest
 from cohortlens.plans import aki
 from cohortlens.session import output_dir
-from cohortlens.sources import write_table
+from cohortlens.sources import store, write_table
 
 PRESENCE_THRESHOLD = 0.75
 RESTRICT_DAYS = 2
@@ -178,7 +178,7 @@ def vectors(long: DataFrame, vocab, entity: str = "hadm_id", key: str = "feature
 
 def knn_impute_long(ct: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Full matrix ``(hadm_id, feature, value, imputed)`` with missing cells filled from neighbours."""
-    long = tendency_long(ct)
+    long = store(tendency_long(ct), "tendency")  # exact medians are costly and read several times
     vocab = long.agg(F.array_sort(F.collect_set("feature"))).scalar()
     vec = vectors(long, vocab)
     fills = knn_fill(vec, k).select(

@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from cohortlens.operators.scale import min_max_scale, yeo_johnson_standardize
+from cohortlens.operators.scale import min_max_inverse, min_max_scale, yeo_johnson_standardize
 from cohortlens.plans import aki
 from tests.helpers import duck
 
@@ -67,6 +68,45 @@ def test_yeo_johnson_is_optimal_and_standardised(spark):
         assert np.allclose(part["z"].to_numpy(float), (t - t.mean()) / t.std(), atol=1e-6)
 
 
+def _log_likelihoods(x, lambdas):
+    """Profile log-likelihoods of values from 0 up, with the largest term taken out of every variance."""
+    logs = np.log1p(x)
+    out = []
+    for lam in lambdas:
+        top = logs.max() if lam > 0 else logs.min()
+        spread = np.exp(lam * (logs - top))
+        out.append(-len(x) / 2 * (np.log(np.mean((spread - spread.mean()) ** 2)) - 2 * math.log(abs(lam)))
+                   + lam * (logs - top).sum())
+    return np.array(out)
+
+
+def test_lambda_has_no_limit(spark):
+    rng = np.random.default_rng(3)
+    skew = rng.exponential(1.0, 400)
+    groups = {"sodium": 145 - 2 * skew, "acidity": 7.45 - 0.02 * skew, "narrow": 7.45 - 0.002 * skew, "right": 7.3 + 0.02 * skew}
+    rows = [(g, float(v)) for g, xs in groups.items() for v in xs]
+    got = yeo_johnson_standardize(spark.createDataFrame(rows, "g string, v double"), "v", by=["g"]).toPandas()
+    best = {}
+    for g, x in groups.items():
+        part = got[got["g"] == g]
+        best[g] = part["lambda"].iloc[0]
+        near = best[g] + np.arange(-40, 41) * 0.00025
+        wide = np.linspace(-20_000, 20_000, 40_000)
+        assert _log_likelihoods(x, near).argmax() in range(38, 43)  # within 0.0005
+        assert _log_likelihoods(x, wide).max() <= _log_likelihoods(x, [best[g]])[0] + 1e-9
+        z = part["z"].to_numpy(float)
+        assert abs(z.mean()) < 1e-6 and abs(z.std() - 1) < 1e-6 and (np.argsort(part["v"]) == np.argsort(z)).all()
+    assert best["acidity"] > 200 and best["narrow"] > 2000 and best["right"] < -200
+
+
+def test_min_max_inverse(spark):
+    rows = spark.createDataFrame([("a", 3.0), ("a", -1.5), ("a", 8.0), ("b", 2.0)], "g string, v double")
+    ends = rows.groupBy("g").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    back = min_max_scale(rows, "v", by=["g"]).join(ends, "g").select(
+        "v", min_max_inverse(F.col("scaled"), F.col("lo"), F.col("hi")).alias("again"))
+    assert all(math.isclose(r["v"], r["again"]) for r in back.collect())
+
+
 def test_min_max_scale(spark):
     groups = _groups()
     rows = [(g, float(v)) for g, xs in groups.items() for v in xs]
