@@ -237,6 +237,15 @@ def aki_onset(spark: SparkSession, root: str) -> DataFrame:
     return _onset(spark, root)
 
 
+def survivors(onset: DataFrame, patients: DataFrame) -> DataFrame:
+    """Onset rows of patients who did not die within two days of it, with ``dod`` and ``__death_us`` (onset to death)."""
+    return (
+        onset.join(patients.select("subject_id", "dod"), "subject_id", "left")
+        .withColumn("__death_us", micros_between("onset_time", "dod"))
+        .where(F.col("__death_us").isNull() | (F.col("__death_us") > 2 * DAY_US))
+    )
+
+
 def outcome_table(onset: DataFrame, patients: DataFrame, procedures: DataFrame) -> DataFrame:
     """Anchor table: death interval, 28-day death, dialysis and stage; deaths within 2 days removed;
     then the admission with the latest anchor per patient (ties: larger hadm_id)."""
@@ -244,13 +253,7 @@ def outcome_table(onset: DataFrame, patients: DataFrame, procedures: DataFrame)
         procedures.where(code_int("icd9_code").isin(DIALYSIS_CODES)).select("hadm_id").distinct()
         .withColumn("__dialysis", F.lit(True))
     )
-    rows = (
-        onset.withColumnRenamed("onset_time", "restriction_time")
-        .join(patients.select("subject_id", "dod"), "subject_id", "left")
-        .withColumn("__death_us", micros_between("restriction_time", "dod"))
-        .where(F.col("__death_us").isNull() | (F.col("__death_us") > 2 * DAY_US))
-        .join(dialysis, "hadm_id", "left")
-    )
+    rows = survivors(onset, patients).withColumnRenamed("onset_time", "restriction_time").join(dialysis, "hadm_id", "left")
     rows = rows.select(
         "subject_id", "hadm_id", "restriction_time",
         seconds_between("restriction_time", "dod").alias("death_interval"),

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "patients", "admissions", "diagnoses_icd", "procedures_icd", "chart_events", "lab_events", "input_events",
-    "output_events", "procedure_events", "prescriptions", "item_dictionary",
+    "output_events", "procedure_events", "prescriptions", "item_dictionary", "therapy_events", "step_forecasts",
 ]
 
 

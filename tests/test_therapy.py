@@ -11,6 +11,8 @@ from tests.helpers import assert_same_rows, duck
 CASES = [
     (therapy.therapy_outcomes, therapy_sql.THERAPY_OUTCOMES_SQL),
     (therapy.known_at_start, therapy_sql.KNOWN_AT_START_SQL),
+    (therapy.latest_steps, therapy_sql.LATEST_STEPS_SQL),
+    (therapy.fluid_balance, therapy_sql.FLUID_BALANCE_SQL),
 ]
 
 
