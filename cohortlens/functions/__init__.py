@@ -1,8 +1,6 @@
 """Column expressions shared by the operators."""
 
 from cohortlens.functions.columns import (
-    add_days,
-    add_hours,
     code_int,
     micros,
     micros_between,
@@ -13,6 +11,6 @@ from cohortlens.functions.columns import (
 )
 
 __all__ = [
-    "add_days", "add_hours", "code_int", "micros", "micros_between", "plain_number", "seconds_between",
+    "code_int", "micros", "micros_between", "plain_number", "seconds_between",
     "trimmed", "whole_number",
 ]

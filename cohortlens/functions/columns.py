@@ -15,7 +15,6 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -62,11 +61,3 @@ def micros_between(start, end) -> Column:
 def seconds_between(start, end) -> Column:
     """``end - start`` in whole seconds, truncated toward zero (``LongType``)."""
     return F.timestamp_diff("SECOND", _col(start).cast("timestamp_ntz"), _col(end).cast("timestamp_ntz"))
-
-
-def add_hours(ts, hours: float) -> Column:
-    return F.timestamp_add("MICROSECOND", F.lit(int(round(hours * MICROS_PER_HOUR))), _col(ts))
-
-
-def add_days(ts, days: float) -> Column:
-    return F.timestamp_add("MICROSECOND", F.lit(int(round(days * MICROS_PER_DAY))), _col(ts))

@@ -323,8 +323,7 @@ def aki_cohort(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 def aki_demographics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Gender flag, Yeo-Johnson standardised age in whole days / 365, and ethnicity per anchor admission.
 
-    The ethnicity text (as stored) is the long form of its one-hot encoding; the wide view is
-    :func:`cohortlens.operators.reshape.one_hot`. Writes the demographics table.
+    The ethnicity text (as stored) is the long form of its one-hot encoding. Writes the demographics table.
     """
     t = Tables(spark, root)
     cohort = aki_cohort(spark, root, out_dir)
