@@ -10,13 +10,13 @@ the neighbourhoods of such seeds are tiled. Every passage of at least that lengt
 missed. Items are handled in blocks of bounded size, each sent to all tasks.
 
 Defined cases: words are compared in lower case without punctuation; a null or empty text is clean; items with
-fewer than ``LEAST`` words match nothing.
+fewer than ``LEAST`` words are compared as a whole, so they match texts of exactly the same words.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,39 +45,71 @@ def rolling(ids: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def _window_hashes(ids: np.ndarray, marked: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the windows of ``size`` words without a marked word, and their Karp-Rabin hashes.
+
+    The hash of a window of 2n words follows from those of its halves, so any length takes a few passes.
+    """
+    count = len(ids) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    total, done = np.zeros(len(ids) + 1, np.uint64), 0
+    power, weight, width = ids, BASE, 1
+    while width <= size:
+        if size & width:  # append the next ``width`` words to what is hashed so far
+            fits = len(ids) - done - width + 1
+            total = total[:fits] * weight + power[done:done + fits]
+            done += width
+        power, weight, width = power[:-width] * weight + power[width:], weight * weight, width * 2
+    before = np.concatenate([[0], np.cumsum(marked)])
+    places = np.flatnonzero(before[size:] == before[:count])
+    return places, total[places]
+
+
 def tile(item: list[int], runs: list[list[int]], least: int = LEAST) -> list[int]:
     """Lengths of the tiles that greedily cover ``item`` with passages of ``runs``, longest first.
 
-    Each round hashes all unmarked windows of the current length, confirms equal hashes word by word and extends
-    them. The length starts at the longest match seen and drops to the longest that is left.
+    If both sides share a passage of some length, they share one of every smaller length. So the longest unmarked
+    one is found by halving the range of lengths and comparing window hashes. All passages of that length are
+    confirmed word by word and marked before the next, smaller length is looked for. An item of m words has at most
+    about the square root of 2m different tile lengths, so texts that repeat themselves don't take longer.
     """
-    free_item, free = [True] * len(item), [[True] * len(run) for run in runs]
-    tiles = []
-    while True:
-        places: dict[tuple[int, ...], list[int]] = {}
-        for p in range(len(item) - least + 1):
-            if all(free_item[p:p + least]):
-                places.setdefault(tuple(item[p:p + least]), []).append(p)
-        longest, matches = least - 1, []
-        for r, run in enumerate(runs):
-            for t in range(len(run) - least + 1):
-                if not all(free[r][t:t + least]):
+    own = np.array(item, np.uint64)
+    other = np.array([word for run in runs for word in [*run, 0]], np.uint64)
+    taken = np.zeros(len(own), bool)
+    used = np.zeros(len(other), bool)
+    used[np.cumsum([len(run) + 1 for run in runs], dtype=np.int64) - 1] = True  # no passage spans two runs
+    tiles: list[int] = []
+    most = min(len(own), max(map(len, runs), default=0))
+    with np.errstate(over="ignore"):
+        while most >= least:
+            low, high = least - 1, most
+            while low < high:
+                size = (low + high + 1) // 2
+                shared = np.isin(_window_hashes(own, taken, size)[1], _window_hashes(other, used, size)[1])
+                low, high = (size, high) if shared.any() else (low, size - 1)
+            if low < least:
+                return tiles
+            size = low
+            open_places: dict[int, deque[int]] = {}
+            for p, h in zip(*map(np.ndarray.tolist, _window_hashes(own, taken, size))):
+                open_places.setdefault(h, deque()).append(p)
+            places, hashes = _window_hashes(other, used, size)
+            near = np.isin(hashes, np.fromiter(open_places, np.uint64))
+            reach = 0
+            for t, h in zip(places[near].tolist(), hashes[near].tolist()):
+                if t < reach:
                     continue
-                for p in places.get(tuple(run[t:t + least]), ()):
-                    size = least
-                    while (p + size < len(item) and t + size < len(run) and item[p + size] == run[t + size]
-                           and free_item[p + size] and free[r][t + size]):
-                        size += 1
-                    if size > longest:
-                        longest, matches = size, []
-                    if size == longest:
-                        matches.append((p, r, t))
-        if not matches:
-            return tiles
-        for p, r, t in matches:
-            if all(free_item[p:p + longest]) and all(free[r][t:t + longest]):
-                free_item[p:p + longest] = free[r][t:t + longest] = [False] * longest
-                tiles.append(longest)
+                waiting = open_places[h]
+                while waiting and (taken[waiting[0]] or taken[waiting[0] + size - 1]):
+                    waiting.popleft()
+                if waiting and np.array_equal(own[waiting[0]:waiting[0] + size], other[t:t + size]):
+                    p = waiting.popleft()
+                    taken[p:p + size] = used[t:t + size] = True
+                    reach = t + size
+                    tiles.append(size)
+            most = size - 1
+    return tiles
 
 
 class Benchmark:
@@ -92,10 +124,17 @@ class Benchmark:
             for h in own:
                 self.owners.setdefault(h, set()).add(item)
         self.seeds = np.array(sorted(self.owners), np.uint64)
+        self.short: dict[tuple[int, ...], list[int]] = {}
+        for item, ids in self.items.items():
+            if 0 < len(ids) < LEAST:
+                self.short.setdefault(tuple(ids), []).append(item)
 
     def matches(self, text: str | None, covered: float) -> list[dict]:
         """The items whose words the text covers to at least the given share."""
         ids = np.fromiter((self.number.get(w, 0) for w in tokens(text)), np.uint64)
+        if len(ids) < LEAST:
+            same = self.short.get(tuple(ids.tolist()), [])
+            return [{"item_id": item, "covered": len(ids), "words": len(ids), "tiles": 1} for item in sorted(same)]
         hashes = rolling(ids, LEAST)
         if not len(hashes) or not len(self.seeds):
             return []

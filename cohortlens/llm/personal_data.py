@@ -53,23 +53,46 @@ NUMBERED = r"(?i)(order|invoice|isbn|part|serial|version|id|no|ref)\W{0,3}$"
 CONTEXT = 32
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into about as many parts as each part has members."""
+    def cut(own: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(own))), F.lit(1)).cast("int")
+        starts = F.sequence(F.lit(0), F.ceil(F.size(own) / width).cast("int") - 1)
+        return F.when(F.size(own) > 0, F.transform(starts, lambda i: F.slice(own, i * width + 1, width))).otherwise(
+            F.slice(F.array(own), 1, 0))
+    return _let(items, cut)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as array of (start, end, text, before), leftmost and not overlapping.
 
-    The pieces between matches have known lengths, so each match's place is the sum of what came before it.
+    The pieces between matches have known lengths, so each match's place is the sum of what came before it. Places
+    are summed inside chunks first and then over the chunks, because a running sum copies its array at every step.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    empty = F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")
+    pairs = F.zip_with(F.split(text, pattern, -1), found, lambda piece, match: F.struct(
+        F.length(piece).alias("gap"), match.alias("text"), F.right(piece, F.lit(CONTEXT)).alias("before")))
+    pairs = F.filter(pairs, lambda pair: pair["text"].isNotNull())  # the last piece has no match behind it
+
+    def ends(lengths: Column) -> Column:
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+    def inside(chunk: Column) -> Column:
+        return F.struct(chunk.alias("pairs"), ends(F.transform(chunk, lambda p: p["gap"] + F.length(p["text"]))).alias("ends"))
 
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["piece"])
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("text"), F.right(pair["piece"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+    def placed(parts: Column) -> Column:
+        offsets = ends(F.transform(parts, lambda part: F.element_at(part["ends"], -1)))
+        return F.flatten(F.zip_with(parts, F.slice(offsets, F.lit(1), F.size(parts)), lambda part, at: F.zip_with(
+            part["pairs"], F.slice(part["ends"], F.lit(2), F.size(part["pairs"])), lambda p, end: F.struct(
+                (at + end - F.length(p["text"])).alias("start"), (at + end).alias("end"), p["text"].alias("text"),
+                p["before"].alias("before")))))
 
-    zipped = F.arrays_zip(pieces.alias("piece"), found.alias("found"))
-    return F.aggregate(zipped, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
+    return _let(F.transform(_chunks(pairs), inside), placed)
 
 
 def _luhn(digits: Column) -> Column:
@@ -122,8 +145,13 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     found = noted.select(
         *[c for c in documents.columns if c != "text"],
         F.sort_array(F.concat(*map(base_spans, KINDS))).alias("base"), F.concat(*map(votes, WIDE)).alias("wide"))
-    apart = lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))
-    return found.withColumn("wide", F.filter("wide", apart))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    # Chunks of neighbouring spans are compared as a whole first.
+    parts = F.transform(_chunks(F.col("base")), lambda own: F.struct(
+        own[0]["start"].alias("start"), F.array_max(F.transform(own, lambda b: b["end"])).alias("end"), own.alias("spans")))
+    apart = _let(parts, lambda known: F.filter("wide", lambda w: ~F.exists(
+        known, lambda part: meets(part, w) & F.exists(part["spans"], lambda b: meets(b, w)))))
+    return found.withColumn("wide", F.when(F.size("wide") > 0, apart).otherwise(F.col("wide")))
 
 
 def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
