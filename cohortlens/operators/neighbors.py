@@ -111,6 +111,14 @@ def _with_groups(candidates: DataFrame, group_rows: int) -> tuple[DataFrame, Gro
     return grouped, groups
 
 
+def neighbour_blocks(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, block)``: points dealt into blocks of about ``block_rows`` at most, near ones together where possible."""
+    grouped, groups = _with_groups(points, block_rows)
+    parts = F.lit(np.maximum(np.ceil(groups.size / block_rows), 1).astype(int).tolist())
+    own = F.pmod(F.xxhash64("id", F.lit(19)), parts[F.col("group")])
+    return grouped.select("id", F.concat_ws("-", "group", own).alias("block"))
+
+
 def _reach(most: np.ndarray, members: np.ndarray, k: int) -> float:
     """A distance within which at least ``k`` candidates and the query itself lie, from each group's greatest distance."""
     order = np.argsort(most)
