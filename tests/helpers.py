@@ -79,3 +79,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-9, column
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert all(_close(p, q, tol) for p, q in zip(x, y)), f"row differs:\n  spark {x}\n  sql   {y}"
+
+
+def joins(df) -> int:
+    """How many joins the plan of a DataFrame has."""
+    return sum("Join" in line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines())
