@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import neighbors
 
@@ -15,12 +16,22 @@ def clustered(seed, n=400, d=4, missing=0.0):
     return points
 
 
+@pytest.fixture(params=["true", "false"], ids=["one_task", "many_tasks"])
+def merged_tasks(spark, request):
+    """Whether small shuffles end in one task, as on small tables, or in many, as on large ones."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
 def frame(spark, points):
     return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(points)], "id long, vec array<double>").repartition(4)
 
 
 @pytest.mark.parametrize("group_rows,block_rows", [(20, 16), (10_000, 2048)])
-def test_nearest_matches_all_pairs(spark, group_rows, block_rows):
+def test_nearest_matches_all_pairs(spark, merged_tasks, group_rows, block_rows):
     points = clustered(1)
     got = {(r["id"], r["rank"]): (r["neighbor"], r["distance"]) for r in neighbors.nearest(
         frame(spark, points), frame(spark, points), 5, block_rows, group_rows).collect()}
@@ -34,7 +45,7 @@ def test_nearest_matches_all_pairs(spark, group_rows, block_rows):
 
 @pytest.mark.parametrize("group_rows,block_rows", [(20, 16), (10_000, 2048)])
 @pytest.mark.parametrize("missing", [0.05, 0.6])
-def test_fill_matches_all_pairs(spark, group_rows, block_rows, missing):
+def test_fill_matches_all_pairs(spark, merged_tasks, group_rows, block_rows, missing):
     points = clustered(2, missing=missing)
     got = {(r["id"], r["feature"]): r["value"]
            for r in neighbors.knn_fill(frame(spark, points), 5, block_rows, group_rows).collect()}
@@ -72,3 +83,14 @@ def test_no_points(spark):
     some = frame(spark, clustered(4, 10))
     assert neighbors.nearest(some, none).count() == neighbors.nearest(none, some).count() == 0
     assert neighbors.knn_fill(none).count() == 0
+
+
+def test_distance_sums_match_all_pairs(spark, merged_tasks):
+    points = clustered(4, n=60)
+    labelled = frame(spark, points).withColumn("label", F.col("id") % 3)
+    got = {(r["id"], r["label"]): (r["n"], r["total"]) for r in neighbors.distance_sums_by_label(labelled, 16).collect()}
+    assert len(got) == 3 * len(points)
+    for (i, label), (n, total) in got.items():
+        others = [j for j in range(label, len(points), 3) if j != i]
+        assert n == len(others)
+        assert total == pytest.approx(np.sqrt(((points[others] - points[i]) ** 2).sum(axis=1)).sum())
