@@ -1,5 +1,6 @@
 import os
 import sys
+from contextlib import contextmanager
 
 import pytest
 
@@ -28,6 +29,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@contextmanager
+def _small_shuffles_merged(spark, merged):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, merged)
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.fixture(params=["true", "false"], ids=["one_task", "many_tasks"])
+def merged_tasks(spark, request):
+    """Whether small shuffles end in one task, as on small tables, or in many, as on large ones."""
+    with _small_shuffles_merged(spark, request.param):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Shuffles end in many tasks, as on large tables."""
+    with _small_shuffles_merged(spark, "false"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

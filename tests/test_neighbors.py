@@ -16,16 +16,6 @@ def clustered(seed, n=400, d=4, missing=0.0):
     return points
 
 
-@pytest.fixture(params=["true", "false"], ids=["one_task", "many_tasks"])
-def merged_tasks(spark, request):
-    """Whether small shuffles end in one task, as on small tables, or in many, as on large ones."""
-    name = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, request.param)
-    yield
-    spark.conf.set(name, before)
-
-
 def frame(spark, points):
     return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(points)], "id long, vec array<double>").repartition(4)
 
