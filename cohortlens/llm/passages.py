@@ -28,9 +28,10 @@ from cohortlens.sources import discard, store
 
 WINDOW = 100
 PIECE, LONG_PIECE = 32, 88
-KNOWN = 92  # characters by which the sorted shards are first interleaved
+KNOWN = 8  # characters by which the sorted shards are first interleaved
 SHARD_BYTES, BUCKET_BYTES = 150_000, 300_000
 HOT_BYTES = 600_000  # of the strings of one piece
+COMMON = 10_000  # runs with one piece that may meet in a task
 RANGES = "array<struct<start:int,end:int>>"
 TOGETHER = 200  # texts cut up at once
 
@@ -130,8 +131,9 @@ def _window_ranges(starts: pd.Series) -> pd.Series:
 def repeats_by_window(strings: DataFrame) -> DataFrame:
     """Repeated windows of distinct strings (key, string_id, doc, node, start, string), each window dealt out by itself."""
     hashes = F.pandas_udf(_window_hashes, "array<bigint>")
+    # Every string has a window. The plain explode would look for empty lists first, by hashing the strings of all pieces.
     windows = store(strings.select("key", "string_id", "doc", "node", "start", hashes("string").alias("hashes")).select(
-        "key", "string_id", "doc", "node", "start", F.posexplode("hashes").alias("at", "window")), "passage-windows")
+        "key", "string_id", "doc", "node", "start", F.posexplode_outer("hashes").alias("at", "window")), "passage-windows")
     place = F.struct("doc", "node", "start", "at")
     earliest = windows.groupBy(F.col("key").alias("__key"), F.col("window").alias("__window")).agg(
         F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -168,15 +170,21 @@ def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFram
 
 def covered_ranges(documents: DataFrame) -> DataFrame:
     """Texts with bytes to remove: (node, text, ranges), one row per distinct text, from (doc, node, text)."""
-    keys = documents.select("doc", "node", F.pandas_udf(_keys, "array<bigint>")("text").alias("keys"))
-    texts = keys.where(F.size("keys") > 0).groupBy("node").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
+    keys = documents.where(F.octet_length("text") >= WINDOW).select(
+        "doc", "node", F.pandas_udf(_keys, "array<bigint>")("text").alias("keys"))
+    texts = keys.groupBy("node").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
     keyed = store(texts, "passage-keys")
     placed = keyed.select("node", "doc", F.posexplode("keys").alias("number", "key"))
-    often = placed.groupBy(F.col("key").alias("__key")).count().where("count > 1").select("__key")
-    wanted = store(placed.join(often, F.col("key") == F.col("__key"), "left_semi").groupBy(
+    often = store(placed.groupBy(F.col("key").alias("__key")).count().where("count > 1"), "passage-shared-pieces")
+    same = F.col("key") == F.col("__key")
+    common = F.broadcast(often.where(F.col("count") > COMMON))  # few, and too many rows each to meet in one task
+    shared = placed.join(common, same, "left_semi").unionByName(
+        placed.join(common, same, "left_anti").join(often, same, "left_semi"))
+    wanted = store(shared.groupBy(
         F.col("node").alias("__node"), F.col("doc").alias("__doc")).agg(
         F.array_sort(F.collect_list("number")).alias("numbers")), "passage-shared-runs")
     discard(keyed)
+    discard(often)
     sharing = store(
         documents.join(wanted, (F.col("node") == F.col("__node")) & F.col("doc").eqNullSafe(F.col("__doc")))
         .select("doc", "node", "text", "numbers").dropDuplicates(["doc", "node"]), "passage-sharing-texts")
@@ -190,12 +198,13 @@ def covered_ranges(documents: DataFrame) -> DataFrame:
     distinct = store(distinct, "passage-distinct-strings")
     several = store(distinct.groupBy(F.col("key").alias("__key")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("string")).alias("bytes")).where("n > 1"), "passage-pieces")
-    of_pieces = lambda pieces: distinct.join(pieces, F.col("key") == F.col("__key"), "left_semi").select(
-        "key", "string_id", "first.*", "string")
-    hot = repeats_by_window(of_pieces(several.where(F.col("bytes") > HOT_BYTES)))
+    columns = ["key", "string_id", "first.*", "string"]
+    large = F.broadcast(several.where(F.col("bytes") > HOT_BYTES))
+    hot = repeats_by_window(distinct.join(large, same, "left_semi").select(columns))
     whole = distinct.agg(F.sum(F.octet_length("string"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), F.lit(1 + whole // BUCKET_BYTES))
-    partly = of_pieces(several.where(F.col("bytes") <= HOT_BYTES)).withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
+    small = distinct.join(large, same, "left_anti").join(several, same, "left_semi").select(columns)
+    partly = small.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
         _find_repeats, f"key bigint, string_id bigint, ranges {RANGES}")
     partly = store(partly, "passage-repeats").unionByName(hot).withColumnsRenamed({"key": "__key", "string_id": "__string_id"})
 

@@ -1,11 +1,11 @@
 """Repeated passages of many short strings, by merging Burrows-Wheeler transforms.
 
 Each shard of strings has its suffixes sorted once. The merged order of several shards is described by an
-interleave: which shard the next suffix comes from. It is refined character by character: reading the shards'
-transforms in the order of the current interleave and dealing the entries out by their character gives the
-interleave that is right for prefixes longer by one. Places where neighbours first differ are noted on the way, so
-the runs between them are exactly the groups of suffixes with a common prefix of the length reached. No suffix is
-compared with one of another shard.
+interleave: which shard the next suffix comes from. It starts from the first few characters and is refined block by
+block: reading the suffixes in the order of the current interleave and dealing them out by the characters before them
+gives the interleave that is right for prefixes longer by one such block. A block is as long as the prefixes that are
+in order already, so its characters need not be read: the place among those prefixes stands for them. Suffixes that
+differ from all others by then are settled and left out. The order within a shard never changes.
 """
 
 from __future__ import annotations
@@ -14,104 +14,106 @@ from dataclasses import dataclass
 
 import numpy as np
 
+WORD = 8  # characters that fit into one number
+
 
 @dataclass
 class Shard:
-    """Sorted suffixes of some strings: where each starts, the character before it, its first characters, and
-    whether it ends within them.
+    """Sorted suffixes of some strings: where each starts, and its first characters as a number.
 
-    Characters are raised by one; 0 ends a string. Equal suffixes keep the order of their strings.
+    Characters are raised by one; 0 ends a string and fills the number up. Equal suffixes keep the order of their strings.
     """
 
     start: np.ndarray
-    before: np.ndarray
     head: np.ndarray
-    ended: np.ndarray
-    strings: int
 
 
-def _heads(text: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
-    """The first ``size`` characters of every suffix as fixed-width strings, blank after the string's end."""
-    padded = np.concatenate([text, np.zeros(size, np.uint8)])
-    table = np.lib.stride_tricks.sliding_window_view(padded, size)[:len(text)].copy()
-    short = np.flatnonzero(left < size)
-    table[short] *= np.arange(size) < left[short, None]
-    return table.view(f"S{size}").ravel()
+def _heads(text: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The first characters of every suffix as numbers that sort like them, blank after the string's end."""
+    padded = np.concatenate([text, np.zeros(WORD, np.uint8)])
+    head = np.ndarray((len(text),), ">u8", padded, strides=(1,)).astype(np.uint64)
+    short = np.flatnonzero(left < WORD)
+    blank = np.array([0, *(2**64 - 2**(8 * (WORD - n)) for n in range(1, WORD))], np.uint64)
+    head[short] &= blank[left[short]]
+    return head
+
+
+def _boundaries(head: np.ndarray) -> np.ndarray:
+    """Where sorted heads differ from the one before. Strings that end within the head differ from all others."""
+    new = (head & np.uint64(255)) == 0
+    new[0] = True
+    new[1:] |= head[1:] != head[:-1]
+    return new
 
 
-def sort_shard(strings: list[bytes], size: int) -> Shard:
-    """Sort all suffixes of the strings completely, starting from their first ``size`` characters."""
+def _refine(new: np.ndarray, place: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """One refinement of an order of suffixes: (unsettled slots, slots of the suffixes that follow ``step`` later).
+
+    ``place`` has the start of the suffix in every slot. The second array is in the new order of the first one's
+    suffixes, and ``new`` marks where their longer prefixes differ.
+    """
+    bits = len(new).bit_length()
+    slot = np.empty(len(new), np.int64)
+    slot[place] = np.arange(len(new))
+    group = np.cumsum(new)
+    open_slots = np.flatnonzero(~new | ~np.append(new[1:], True))
+    dealt = np.sort((group[open_slots] << bits) | slot[place[open_slots] + step]) & ((1 << bits) - 1)
+    further = group[dealt]
+    new[open_slots[1:]] |= further[1:] != further[:-1]
+    return open_slots, dealt
+
+
+def sort_shard(strings: list[bytes]) -> Shard:
+    """Sort all suffixes of the strings completely."""
     length = np.fromiter(map(len, strings), np.int64, len(strings)) + 1
     text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)  # the byte 255 never occurs in text
-    first = np.cumsum(length) - length
-    left = np.repeat(first + length, length) - np.arange(len(text)) - 1
-    head = _heads(text, left, size)
+    left = np.repeat(np.cumsum(length), length) - np.arange(len(text)) - 1
+    head = _heads(text, left)
     order = np.argsort(head, kind="stable")
-    sorted_head = head[order]
-    # Suffixes that agree in all of the first characters are told apart by the ranks further on.
-    depth = size
-    new = np.concatenate([[True], (sorted_head[1:] != sorted_head[:-1]) | (left[order[1:]] < size)])
+    head = head[order]
+    new, known = _boundaries(head), WORD
     while not new.all():
-        group = np.cumsum(new)
-        rank = np.empty(len(text) + 1, np.int64)
-        rank[order], rank[-1] = group, 0
-        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
-        further = rank[order[tied] + depth]
-        again = np.lexsort((further, group[tied]))
-        further = further[again]
-        order[tied] = order[tied][again]
-        new[tied[1:]] |= further[1:] != further[:-1]
-        new[tied] |= left[order[tied]] < 2 * depth  # equal up to the end of their strings
-        depth *= 2
-    before = text[order - 1]
-    before[np.isin(order, first)] = 0
-    return Shard(order, before, sorted_head, left[order] < size, len(strings))
-
-
-def common_prefix_groups(shards: list[Shard], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge shards: (shard, rank in its shard, group) of every suffix in merged order.
-
-    Suffixes are in one group if their first ``depth`` characters agree. The interleave starts from the heads of
-    the shards, which are sorted already, and is refined from there.
+        open_slots, dealt = _refine(new, order, known)
+        order[open_slots] = order[dealt] - known
+        known *= 2
+    return Shard(order, head)
+
+
+def common_prefix_groups(shards: list[Shard], depth: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge shards: (place, group) of every suffix in merged order, places counted through all shards.
+
+    Suffixes are in one group if their first ``depth`` characters agree. The interleave starts from the first
+    ``known`` characters and is refined from there.
     """
-    number = np.arange(len(shards), dtype=np.min_scalar_type(len(shards)))  # small numbers sort faster
-    source = np.repeat(number, [len(s.start) for s in shards])
-    before = np.concatenate([s.before for s in shards])
-    head = np.concatenate([s.head for s in shards])
-    ends = np.repeat(number, [s.strings for s in shards])
-    known = head.dtype.itemsize
+    size = [len(s.start) for s in shards]
+    start = np.concatenate([s.start for s in shards]) + np.repeat(np.cumsum(size) - size, size)
+    head = np.concatenate([s.head for s in shards]) >> np.uint64(8 * (WORD - known))
     order = np.argsort(head, kind="stable")
-    mixed, ordered = source[order], head[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) | np.concatenate([s.ended for s in shards])[order]
-    for _ in range(depth - known):
-        if new.all():
-            break
-        symbol = np.empty_like(before)
-        symbol[np.argsort(mixed, kind="stable")] = before
-        dealt = np.argsort(symbol, kind="stable")[len(ends):]
-        group = np.cumsum(new, dtype=np.int32)[dealt]
-        symbol = symbol[dealt]
-        new = np.concatenate([np.ones(len(ends) + 1, bool), (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1])])
-        mixed = np.concatenate([ends, mixed[dealt]])
-    by_shard = np.argsort(mixed, kind="stable")
-    rank = np.empty(len(mixed), np.int64)
-    rank[by_shard] = np.concatenate([np.arange(len(s.start)) for s in shards])
-    return mixed, rank, np.cumsum(new)
+    source = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), size)[order]  # small numbers sort faster
+    new, place = _boundaries(head[order]), np.empty_like(start)
+    place[np.argsort(source, kind="stable")] = start
+    while known < depth and not new.all():
+        step = min(known, depth - known)
+        open_slots, dealt = _refine(new, place, step)
+        source[open_slots] = source[dealt]
+        place[np.argsort(source, kind="stable")] = start
+        known += step
+    return place, np.cumsum(new)
 
 
 def repeated_windows(strings: list[bytes], size: int, shard_bytes: int, known: int) -> list[np.ndarray]:
-    """Per string, the starts of its windows of ``size`` bytes that occur earlier in the list or in the string."""
+    """Per string, the starts of its windows of ``size`` bytes that occur earlier in the list or in the string.
+
+    Shards are first interleaved by ``known`` characters, or by as many as fit into a number.
+    """
     cuts, held = [0], 0
     for number, string in enumerate(strings):
         held += len(string) + 1
         if held > shard_bytes and number + 1 < len(strings):
             cuts.append(number + 1)
             held = 0
-    parts = [strings[a:b] for a, b in zip(cuts, [*cuts[1:], len(strings)])]
-    shards = [sort_shard(part, known) for part in parts]
-    source, rank, group = common_prefix_groups(shards, size)
-    offset = np.cumsum([0, *(len(s.start) for s in shards[:-1])])
-    place = np.concatenate([s.start + o for s, o in zip(shards, offset)])[offset[source] + rank]
+    shards = [sort_shard(strings[a:b]) for a, b in zip(cuts, [*cuts[1:], len(strings)])]
+    place, group = common_prefix_groups(shards, size, min(known, size, WORD))
     earliest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
     repeated = np.sort(place[place > earliest[group]])
